@@ -101,13 +101,17 @@ def enrich_catalog(metadata: DataFrame, keywords: DataFrame, credits: DataFrame)
         F.coalesce("overview", F.lit("")).alias("overview"),
         numeric_or_zero(F.col("vote_average")).alias("vote_average"),
         numeric_or_zero(F.col("vote_count")).alias("vote_count"),
-        "release_date",
+        "release_date", POS,
     ).withColumn("genre_str", F.array_join("genre_list", " "))
     out = out.withColumn("content", build_content(F.col("genre_str"), F.col("director"),
                                                   F.col("keyword_str"), F.col("cast_str")))
     return out.select("item_id", "title", "genre_list", "genre_str", "keyword_str", "cast_str",
                       "director", "content", "overview", "vote_average", "vote_count",
-                      "release_date")
+                      "release_date", POS)
+
+
+CATALOG_COLUMNS = ["item_id", "title", "genre_list", "genre_str", "keyword_str", "cast_str",
+                   "director", "content", "overview", "vote_average", "vote_count", "release_date"]
 
 
 def rated_catalog(catalog: DataFrame, rated_item_ids: DataFrame) -> DataFrame:
@@ -115,9 +119,12 @@ def rated_catalog(catalog: DataFrame, rated_item_ids: DataFrame) -> DataFrame:
     return catalog.join(rated_item_ids.select("item_id"), "item_id", "left_semi")
 
 
+SERVING_COLUMNS = ["item_id", "title", "genre_str", "content", "overview"]
+
+
 def serving_catalog(catalog: DataFrame) -> DataFrame:
-    """The serving projection of the catalog."""
-    return catalog.select("item_id", "title", "genre_str", "content", "overview")
+    """The serving projection of the catalog (with the scan position of each id's first row)."""
+    return catalog.select(*SERVING_COLUMNS, POS)
 
 
 def catalog_quality_report(metadata: DataFrame, keywords: DataFrame, credits: DataFrame,

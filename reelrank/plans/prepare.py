@@ -64,12 +64,12 @@ def parse_credits(spark: SparkSession, base: str) -> DataFrame:
 
 def load_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Enriched catalog of rated movies with the content text used for similarity."""
-    return Inputs(spark, base).catalog()
+    return Inputs(spark, base).catalog().select(*cat.CATALOG_COLUMNS)
 
 
 def load_catalog_job(spark: SparkSession, base: str, out_dir: str) -> str:
     """Write the catalog table; missing keywords or credits leave those fields empty."""
-    return write_table(Inputs(spark, base).catalog(), os.path.join(out_dir, "catalog"))
+    return write_table(Inputs(spark, base).catalog().select(*cat.CATALOG_COLUMNS), os.path.join(out_dir, "catalog"))
 
 
 def catalog_quality_report(spark: SparkSession, base: str) -> DataFrame:
