@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from reelrank.config import CONTENT
 from reelrank.functions.text import ENGLISH_STOP_WORDS, strip_ws, tokens
 from reelrank.sources.tables import POS
+from reelrank.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # Similarities are ranked after rounding away float noise from summation order, so equal
 # vectors tie exactly and the lower item id wins.

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from reelrank.config import MF
 from reelrank.functions.scalars import clip, dot, normal
+from reelrank.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 
 @dataclass

@@ -55,3 +55,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so later plans start from it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared checkpoint folder (``spark.checkpoint.dir``) for tables that
+    must outlive one session, such as model epochs and streaming progress."""
+    ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return "/".join([root.rstrip("/"), "reelrank", *parts])
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively delete ``path``; callers only pass folders they created in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
