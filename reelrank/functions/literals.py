@@ -34,7 +34,7 @@ def to_json_text(cell: Column) -> Column:
 
 
 def is_list_literal(cell: Column) -> Column:
-    """True when the cell reads as a list literal (null cells give null)."""
+    """True when the cell reads as a list literal; False for a null cell."""
     text = to_json_text(cell)
     parsed = F.from_json(text, T.ArrayType(T.StringType()), _JSON_OPTIONS)
     return parsed.isNotNull() & F.trim(cell).startswith("[")
