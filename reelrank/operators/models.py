@@ -84,59 +84,68 @@ def bias_baseline(train: DataFrame) -> tuple[float, DataFrame, DataFrame]:
 
 
 # ---------------------------------------------------------------- blocked top-n scoring
-_BLOCK = 2048
+# Rows per group on each side.  An item block is kept large so that a catalog of movies
+# usually fits in one and users are not replicated at all; a user block is smaller, so
+# that the groups spread over the cluster.  Inside a group, users are scored in chunks
+# so that one chunk's score matrix stays near 32 MB whatever the block sizes.
+ITEMS_PER_BLOCK = 50_000
+USERS_PER_BLOCK = 20_000
+_CHUNK_CELLS = 4_000_000
 
 
-def _topn_block(mu: float, n_items_total: int):
+def _empty_lists() -> pd.DataFrame:
+    return pd.DataFrame({"user_id": pd.Series(dtype="int64"), "item_id": pd.Series(dtype="int64"),
+                         "score": pd.Series(dtype="float64")})
+
+
+def _topn_block(mu: float):
     def kernel(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        cols = ["user_id", "item_id", "score"]
-        users = users[users["kind"] == 0] if not users.empty else users
         if users.empty or items.empty:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                                 zip(cols, ["int64", "int64", "float64"])})
-        full = users  # rows of kind 1 carry excluded (user, item) pairs
+            return _empty_lists()
         item_ids = items["item_id"].to_numpy(np.int64)
-        Q = np.stack(items["factors"].to_numpy()) if len(items) else np.zeros((0, 0))
+        Q = np.stack(items["factors"].to_numpy())
         bi = items["bias"].to_numpy(np.float64)
         pen = items["pen"].to_numpy(np.float64)
-        user_ids = full["user_id"].to_numpy(np.int64)
-        P = np.stack(full["factors"].to_numpy())
-        bu = full["bias"].to_numpy(np.float64)
-        scores = (((mu + bu)[:, None] + bi[None, :]) + P @ Q.T) - pen[None, :]
-        if "excl" in full.columns:
-            pos = {iid: j for j, iid in enumerate(item_ids)}
-            for r, ex in enumerate(full["excl"]):
+        col_of = {iid: j for j, iid in enumerate(item_ids.tolist())}
+        chunk = max(1, _CHUNK_CELLS // max(1, len(item_ids)))
+        out_u, out_i, out_s = [], [], []
+        for start in range(0, len(users), chunk):
+            part = users.iloc[start:start + chunk]
+            user_ids = part["user_id"].to_numpy(np.int64)
+            P = np.stack(part["factors"].to_numpy())
+            bu = part["bias"].to_numpy(np.float64)
+            scores = (((mu + bu)[:, None] + bi[None, :]) + P @ Q.T) - pen[None, :]
+            for r, ex in enumerate(part["excl"]):
                 if ex is not None and len(ex):
-                    cols_ex = [pos[e] for e in ex if e in pos]
+                    cols_ex = [col_of[e] for e in ex if e in col_of]
                     scores[r, cols_ex] = -np.inf
-        ns = full["n"].to_numpy(np.int64)
-        thr = full["thr"].to_numpy(np.float64)
-        out_u, out_i, out_s = [], [], []
-        for r in range(scores.shape[0]):
-            row = scores[r]
-            ok = np.isfinite(row) & (row >= thr[r])
-            cand = np.nonzero(ok)[0]
-            n = int(min(ns[r], cand.size))
-            if n <= 0:
-                continue
-            vals = row[cand]
-            if n < cand.size:
-                kth = np.partition(vals, cand.size - n)[cand.size - n]
-                keep = vals >= kth
-                cand, vals = cand[keep], vals[keep]
-            order = np.lexsort((item_ids[cand], -vals))[:n]
-            out_u.append(np.full(order.size, user_ids[r], dtype=np.int64))
-            out_i.append(item_ids[cand[order]])
-            out_s.append(vals[order])
+            ns = part["n"].to_numpy(np.int64)
+            thr = part["thr"].to_numpy(np.float64)
+            for r in range(scores.shape[0]):
+                row = scores[r]
+                cand = np.nonzero(np.isfinite(row) & (row >= thr[r]))[0]
+                n = int(min(ns[r], cand.size))
+                if n <= 0:
+                    continue
+                vals = row[cand]
+                if n < cand.size:
+                    kth = np.partition(vals, cand.size - n)[cand.size - n]
+                    keep = vals >= kth
+                    cand, vals = cand[keep], vals[keep]
+                order = np.lexsort((item_ids[cand], -vals))[:n]
+                out_u.append(np.full(order.size, user_ids[r], dtype=np.int64))
+                out_i.append(item_ids[cand[order]])
+                out_s.append(vals[order])
         if not out_u:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(cols, ["int64", "int64", "float64"])})
+            return _empty_lists()
         return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
                              "score": np.concatenate(out_s)})
     return kernel
 
 
 def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None = None,
-                exclude: DataFrame | None = None, block: int = _BLOCK) -> DataFrame:
+                exclude: DataFrame | None = None, items_per_block: int = ITEMS_PER_BLOCK,
+                users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
     """Best items per user by ``mu + b_u + b_i + p.q - pen``.
 
     ``users(user_id, n[, thr])`` asks for up to ``n`` items with score at least ``thr``;
@@ -144,12 +153,14 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     pen 0); ``exclude(user_id, item_id)`` pairs are never returned.  Ties go to the lower
     item id.  Returns ``(user_id, rank, item_id, score)``.
 
-    Users and items are hashed into blocks of about ``block`` ids.  Each user row is
-    replicated to every item block and each item row to every user block, so a
-    (user block, item block) pair meets in one group, where NumPy scores the block as one
-    matrix product and keeps an exact per-user top-n.  The per-block lists (n rows per
-    user and item block) are merged with a ranking window.  Neither side passes through
-    the driver and no group holds more than one block of each side."""
+    Users and items are hashed into blocks.  Each user row goes to every item block and
+    each item row to every user block, so a (user block, item block) pair meets in one
+    cogroup, where NumPy scores it in chunks of matrix products and keeps an exact
+    per-user top-n; a ranking window merges the per-block lists (n rows per user and
+    item block).  Item blocks are large, so a movie catalog is normally one block and user
+    rows are shuffled once; there are at least as many user blocks as cores, so the
+    scoring spreads over the cluster.  No side passes through the driver and no group
+    holds more than one block of each side."""
     spark = users.sparkSession
     if items is None:
         items = model.items.withColumn("pen", F.lit(0.0))
@@ -159,27 +170,25 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     n_users = users.count()
     if n_items == 0 or n_users == 0:
         return spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
-    n_ib = max(1, math.ceil(n_items / block))
-    n_ub = max(1, math.ceil(n_users / block))
+    parallel = spark.sparkContext.defaultParallelism
+    n_ib = max(1, math.ceil(n_items / items_per_block))
+    n_ub = max(math.ceil(n_users / users_per_block), min(2 * parallel, math.ceil(n_users / 256)), 1)
     ufac = model.users.select("user_id", "bias", "factors")
     urows = users.select("user_id", "n", "thr").join(ufac, "user_id")
     urows = urows.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
     irows = items.select("item_id", "bias", "factors", "pen").withColumn(
         "ib", F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int"))
+    urep = urows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"))
     if exclude is not None:
         ex = (exclude.select("user_id", "item_id").join(users.select("user_id"), "user_id", "left_semi")
               .withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int"))
               .groupBy("user_id", "ib").agg(F.collect_set("item_id").alias("excl")))
-        urep = (urows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"))
-                .join(ex, ["user_id", "ib"], "left"))
+        urep = urep.join(ex, ["user_id", "ib"], "left")
     else:
-        urep = urows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib")) \
-            .withColumn("excl", F.lit(None).cast("array<long>"))
-    urep = urep.withColumn("kind", F.lit(0))
+        urep = urep.withColumn("excl", F.lit(None).cast("array<long>"))
     irep = irows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"))
-    mu = float(model.mu)
     parts = (urep.groupBy("ub", "ib").cogroup(irep.groupBy("ub", "ib"))
-             .applyInPandas(_topn_block(mu, n_items), "user_id long, item_id long, score double"))
+             .applyInPandas(_topn_block(float(model.mu)), "user_id long, item_id long, score double"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     ranked = parts.withColumn("rank", F.row_number().over(w))
     return (ranked.join(users.select("user_id", "n"), "user_id").where(F.col("rank") <= F.col("n"))

@@ -9,16 +9,20 @@ from reelrank.operators import content, interactions
 from reelrank.operators.recommend import recommend_cold_start as cold_start_lists
 from reelrank.operators.recommend import request_sizes
 from reelrank.plans.inputs import Inputs
+from reelrank.session import cut_lineage
 
 
 def content_index(inp: Inputs):
-    """(term counts, vocabulary, tfidf) over the serving catalog, memoised on ``inp``."""
+    """(term counts, vocabulary, tfidf) over the serving catalog, memoised on ``inp``.
+
+    The vectors are checkpointed once: every similarity, affinity and cold-start plan
+    joins them, and they are bounded by catalog size times distinct terms per item."""
     def build():
         serving = inp.serving()
         counts = content.term_counts(serving)
         n_docs = serving.count()
         vocab = content.build_vocabulary(counts, n_docs)
-        return counts, vocab, content.build_tfidf(counts, vocab)
+        return counts, vocab, cut_lineage(content.build_tfidf(counts, vocab))
     return inp._get("content_index", build)
 
 

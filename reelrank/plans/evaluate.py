@@ -10,6 +10,7 @@ from reelrank.operators import interactions, metrics, models
 from reelrank.operators.models import FactorModel
 from reelrank.operators.recommend import recommend_for_users
 from reelrank.plans.inputs import Inputs
+from reelrank.session import cut_lineage
 
 
 def model_popularity(inp: Inputs, model: FactorModel) -> DataFrame:
@@ -32,12 +33,15 @@ def evaluation_lists(inp: Inputs, model: FactorModel, penalty: float = RECOMMEND
 
 
 def penalty_sweep(inp: Inputs, model: FactorModel, penalties=(0.0, 0.05, 0.1, 0.15, 0.2)) -> DataFrame:
-    """Coverage, diversity and mean popularity of the evaluation lists per penalty weight."""
+    """Coverage, diversity and mean popularity of the evaluation lists per penalty weight.
+
+    Each penalty's lists (at most 500 users x 10 rows) are checkpointed once and then
+    feed the three figures, so the scoring pass runs once per penalty."""
     spark = inp.spark
     pop_all = interactions.item_popularity(inp.clean()).select("item_id", "popularity")
     rows = []
     for p in penalties:
-        lists = evaluation_lists(inp, model, p)
+        lists = cut_lineage(evaluation_lists(inp, model, p))
         cov = metrics.catalog_coverage(lists, model.items).first()["coverage"]
         div = metrics.intra_list_diversity(lists, inp.catalog()).first()["diversity"]
         mp = lists.join(pop_all, "item_id", "left").agg(F.avg(F.coalesce("popularity", F.lit(0.0)))).first()[0]

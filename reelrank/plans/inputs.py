@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.config import DATA, DataConfig
 from reelrank.operators import catalog as cat
 from reelrank.operators import ingest, interactions
+from reelrank.session import cut_lineage
 from reelrank.sources.tables import POS, read_optional_table, read_table, table_path
 
 
@@ -17,8 +18,10 @@ from reelrank.sources.tables import POS, read_optional_table, read_table, table_
 class Inputs:
     """Lazily loaded raw tables of one folder, with memoised derived tables.
 
-    Derived tables are built once per ``Inputs`` object; the sparsity-filtered ratings are
-    materialised by checkpoint, so every later plan starts from them."""
+    Derived tables are built once per ``Inputs`` object.  The sparsity-filtered ratings and
+    the parsed catalog are materialised by reliable checkpoint, so every later plan starts
+    from them instead of re-filtering the log or re-parsing literal cells.  The catalog is
+    bounded by the number of movies, not by the rating log."""
 
     spark: SparkSession
     base: str
@@ -56,12 +59,14 @@ class Inputs:
             self.raw("ratings"), self.crosswalk(), ["user_id", "item_id", "rating"]))
 
     def catalog_all(self) -> DataFrame:
-        return self._get("catalog_all", lambda: cat.enrich_catalog(
-            self.raw("movie_metadata"), self.raw("keywords"), self.raw("credits")))
+        """The enriched catalog of every catalog id."""
+        return self._get("catalog_all", lambda: cut_lineage(cat.enrich_catalog(
+            self.raw("movie_metadata"), self.raw("keywords"), self.raw("credits"))))
 
     def catalog(self) -> DataFrame:
         """The enriched catalog of rated movies (any rating value counts as rated)."""
-        return self._get("catalog", lambda: cat.rated_catalog(self.catalog_all(), self.remapped_any()))
+        return self._get("catalog", lambda: cut_lineage(
+            cat.rated_catalog(self.catalog_all(), self.remapped_any().select("item_id").distinct())))
 
     def serving(self) -> DataFrame:
         return self._get("serving", lambda: cat.serving_catalog(self.catalog_all()))

@@ -35,7 +35,7 @@ def test_blocked_top_n_equals_full_matrix(spark):
     users = spark.createDataFrame(pd.DataFrame({"user_id": list(ns), "n": list(ns.values())}))
     items = model.items.join(spark.createDataFrame(pd.DataFrame({"item_id": iids, "pen": pen})), "item_id")
     exclude = spark.createDataFrame(pd.DataFrame(seen, columns=["user_id", "item_id"]))
-    got = models.top_n_items(model, users, items, exclude, block=8).toPandas()
+    got = models.top_n_items(model, users, items, exclude, items_per_block=8, users_per_block=5).toPandas()
 
     S = 3.0 + bu[:, None] + bi[None, :] + P @ Q.T - pen[None, :]
     seen_set = set(seen)
