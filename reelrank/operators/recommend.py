@@ -60,15 +60,20 @@ def recommend_for_users(model: FactorModel, users: DataFrame, popularity: DataFr
 
 
 def recommend_hybrid(model: FactorModel, requests: DataFrame, popularity: DataFrame, seen: DataFrame,
-                     catalog: DataFrame, affinity: DataFrame, alpha: float = CONTENT.alpha,
+                     catalog: DataFrame, profiles: DataFrame, tfidf: DataFrame, alpha: float = CONTENT.alpha,
                      penalty: float = RECOMMEND.popularity_penalty) -> DataFrame:
     """Blend ``alpha * (score - penalty * pop) + (1 - alpha) * affinity`` over unseen items
     that are in both the model and the catalog, then rank.
 
+    ``profiles(user_id, term, weight)`` are the users' mean anchor vectors, so a profile's
+    dot product with an item's TF-IDF vector is the item's affinity.
+
     Exact without scoring every pair twice: affinity lies in [0, 1], so an item whose
     penalised score is more than (1 - alpha) / alpha below the user's n-th best penalised
     score can never enter the blended top n.  A first pass finds that n-th best score; a
-    second pass returns only items above the bound; affinities are joined to those."""
+    second pass returns only items above the bound, and affinity is computed for those
+    candidate pairs alone (candidates x their terms), never for whole user-by-catalog
+    products."""
     reqs = request_sizes(requests)
     users = reqs.groupBy("user_id").agg(F.max("n").alias("n"))
     items = penalised_items(model, popularity, penalty, restrict=catalog)
@@ -79,7 +84,11 @@ def recommend_hybrid(model: FactorModel, requests: DataFrame, popularity: DataFr
     bound = users.join(nth, "user_id", "left").select(
         "user_id", F.lit(2 ** 31 - 1).alias("n"),
         F.coalesce(F.col("_nth") - F.lit(margin + 1e-9), F.lit(float("-inf"))).alias("thr"))
-    cands = top_n_items(model, bound, items, exclude=seen)
+    cands = top_n_items(model, bound, items, exclude=seen).select("user_id", "item_id", "score")
+    affinity = (cands.select("user_id", "item_id").join(tfidf.select("item_id", "term", F.col("weight").alias("wi")),
+                                                        "item_id")
+                .join(profiles.select("user_id", "term", F.col("weight").alias("wu")), ["user_id", "term"])
+                .groupBy("user_id", "item_id").agg(F.sum(F.col("wu") * F.col("wi")).alias("affinity")))
     blended = (cands.join(affinity, ["user_id", "item_id"], "left")
                .select("user_id", "item_id", (F.lit(alpha) * F.col("score") + F.lit(1.0 - alpha)
                                               * F.coalesce(F.col("affinity"), F.lit(0.0))).alias("score")))

@@ -88,13 +88,18 @@ def content_affinity(spark: SparkSession, base: str) -> DataFrame:
     return requester_affinity(inp)
 
 
-def requester_affinity(inp: Inputs, requests: DataFrame | None = None) -> DataFrame:
-    """Affinity rows for the distinct users of ``requests`` (default: all requests)."""
+def requester_profiles(inp: Inputs, requests: DataFrame | None = None) -> DataFrame:
+    """Mean anchor vectors ``(user_id, term, weight)`` of the distinct users of ``requests``
+    (default: all requests)."""
     requests = inp.raw("rec_requests") if requests is None else requests
     users = requests.select("user_id").distinct()
     anchors = interactions.user_anchors(inp.clean().join(users, "user_id", "left_semi"), inp.catalog())
-    profiles = content.user_profiles(anchors, content_index(inp)[2])
-    return content.content_affinity(profiles, content_index(inp)[2])
+    return content.user_profiles(anchors, content_index(inp)[2])
+
+
+def requester_affinity(inp: Inputs, requests: DataFrame | None = None) -> DataFrame:
+    """Affinity rows for the distinct users of ``requests`` (default: all requests)."""
+    return content.content_affinity(requester_profiles(inp, requests), content_index(inp)[2])
 
 
 def recommend_cold_start(spark: SparkSession, base: str) -> DataFrame:
