@@ -98,6 +98,33 @@ def item_neighbors(tfidf: DataFrame, catalog_ids: DataFrame, n: int = 10) -> Dat
     return nearest_items(tfidf, catalog_ids, queries, n).select("item_id", "rank", "neighbor_id", "score")
 
 
+def approx_item_neighbors(tfidf: DataFrame, n: int = 10, posting_depth: int = 200) -> DataFrame:
+    """Approximate ``n`` nearest items of every item with a vector, by exact cosine.
+
+    Only candidate generation is approximate: an item meets the ``posting_depth`` items
+    with the highest weight in each of its terms' postings, instead of every item sharing
+    the term.  A term in d items then yields d * min(d, depth) pairs instead of d * d, which
+    bounds the cost of very common terms (genres).  Every candidate pair is rescored with
+    its exact cosine over all shared terms, so listed scores are true similarities; the
+    highest-weight postings are where strong neighbours come from, which keeps recall
+    high.  Items at similarity 0 are not listed."""
+    by_weight = Window.partitionBy("term").orderBy(F.desc("weight"), "item_id")
+    deep = (tfidf.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= posting_depth)
+            .select(F.col("item_id").alias("other_id"), "term"))
+    cands = (tfidf.select("item_id", "term").join(deep, "term")
+             .where(F.col("item_id") != F.col("other_id")).select("item_id", "other_id").distinct())
+    a = tfidf.select("item_id", "term", F.col("weight").alias("wa"))
+    b = tfidf.select(F.col("item_id").alias("other_id"), "term", F.col("weight").alias("wb"))
+    sims = (cands.join(a, "item_id").join(b, ["other_id", "term"])
+            .groupBy("item_id", "other_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("sim"))
+            .where(F.col("sim") > 0))
+    ranked = sims.withColumn("rank", F.row_number().over(
+        Window.partitionBy("item_id").orderBy(F.desc(F.round("sim", _RANK_DECIMALS)), "other_id")))
+    return ranked.where(F.col("rank") <= n).select(
+        "item_id", F.col("rank").cast("int"), F.col("other_id").alias("neighbor_id"),
+        F.bround("sim", 4).alias("score"))
+
+
 def unknown_title(item_id) -> F.Column:
     return F.format_string("Unknown(tmdb=%d)", item_id)
 

@@ -47,6 +47,11 @@ def item_neighbors(spark: SparkSession, base: str) -> DataFrame:
     return content.item_neighbors(content_index(inp)[2], inp.serving().select("item_id"), 10)
 
 
+def approx_item_neighbors(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate ten most similar items for every catalog item, with exact scores."""
+    return content.approx_item_neighbors(content_index(Inputs(spark, base))[2], 10)
+
+
 def lookup_titles(spark: SparkSession, base: str) -> DataFrame:
     """Typed title queries resolved to catalog items."""
     inp = Inputs(spark, base)

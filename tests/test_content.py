@@ -55,3 +55,24 @@ def test_lookup_titles_statuses(spark, small):
             assert re.search(text.strip(), r["title"], re.IGNORECASE)
         else:
             assert r["status"] in ("no_match", "bad_pattern") and r["item_id"] is None
+
+
+def test_approx_neighbors_recall_and_true_scores(spark, small):
+    docs = brute.serving_content(small)
+    vectors = brute.tfidf(docs)
+    catalog = sorted(docs)
+    got = {}
+    for r in content.approx_item_neighbors(spark, small).collect():
+        got.setdefault(r["item_id"], []).append((r["rank"], r["neighbor_id"], r["score"]))
+    recalls = []
+    for item in catalog:
+        rows = sorted(got.get(item, []))
+        assert [x[0] for x in rows] == list(range(1, len(rows) + 1))
+        for _, other, score in rows:
+            assert other != item
+            assert abs(score - round(brute.cosine(vectors[item], vectors[other]), 4)) < 1e-9
+        exact = [o for o, s in brute.neighbors(vectors, catalog, item, 10) if s > 0]
+        positive = sum(1 for o in catalog if o != item and brute.cosine(vectors.get(item, {}), vectors.get(o, {})) > 0)
+        if positive >= 10:
+            recalls.append(len(set(exact) & {x[1] for x in rows}) / len(exact))
+    assert recalls and sum(recalls) / len(recalls) >= 0.9
