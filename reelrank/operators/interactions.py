@@ -28,15 +28,16 @@ def item_popularity(ratings: DataFrame, model_items: DataFrame | None = None) ->
     """``(item_id, n_rows, popularity)`` with popularity = ln(1+n) / ln(1+m).
 
     ``m`` is the largest count over ``model_items`` when given (items absent from the
-    ratings then score 0), else over all rated items.  All scores are 0 when m is 0."""
+    ratings then score 0), else over all rated items.  All scores are 0 when m is 0.
+    ``m`` is one aggregate that reaches the driver as a scalar."""
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_rows"))
     if model_items is not None:
         counts = (model_items.select("item_id").distinct().join(counts, "item_id", "left")
                   .select("item_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
-    top = F.max("n_rows").over(Window.partitionBy())
-    return counts.select("item_id", "n_rows", F.when(
-        top > 0, F.log1p(F.col("n_rows").cast("double")) / F.log1p(top.cast("double"))
-    ).otherwise(F.lit(0.0)).alias("popularity"))
+    top = counts.agg(F.max("n_rows")).first()[0] or 0
+    scale = F.lit(float(math.log1p(top))) if top > 0 else None
+    pop = (F.log1p(F.col("n_rows").cast("double")) / scale) if scale is not None else F.lit(0.0)
+    return counts.select("item_id", "n_rows", pop.alias("popularity"))
 
 
 def filter_sparse(ratings: DataFrame, min_user: int = DATA.min_user_ratings,
@@ -158,14 +159,33 @@ def split_users(filtered: DataFrame, index: DataFrame, threshold: float = BPR.po
     return ranked.select("user_id", F.when(F.col("_pos") < cut, "train").otherwise("validation").alias("split"))
 
 
-def sample_rows(train: DataFrame, epoch: int, size: int = 10_000, seed: int = DATA.seed) -> DataFrame:
-    """``min(n, size)`` distinct rows drawn uniformly without replacement for ``epoch``.
+def smallest_by_key(df: DataFrame, key: F.Column, size: int, tiebreak: str = POS) -> DataFrame:
+    """The ``size`` rows with the smallest ``key`` (a uniform 64-bit hash), ties by
+    ``tiebreak``.
+
+    Keys are uniform, so a threshold a little above the expected ``size``-th key keeps
+    about ``1.1 * size`` rows in a distributed filter; only those are sorted.  If the
+    filter keeps fewer than ``size`` rows the threshold is widened, so the result is
+    always exact.  No task ever sorts more than the kept rows."""
+    keyed = df.withColumn("_key", key)
+    n = keyed.count()
+    if n <= size:
+        return keyed.drop("_key")
+    frac = min(1.0, (1.1 * size + 64) / n)
+    while True:
+        cut = -(2 ** 63) + int(frac * (2 ** 64 - 1))
+        kept = keyed.where(F.col("_key") <= F.lit(cut)) if frac < 1.0 else keyed
+        if frac >= 1.0 or kept.count() >= size:
+            return kept.orderBy("_key", tiebreak).limit(size).drop("_key")
+        frac = min(1.0, frac * 2)
 
-    The rows with the smallest seeded hash of (epoch, scan position) are taken; Spark runs
-    this as a per-partition top-k followed by a bounded merge."""
+
+def sample_rows(train: DataFrame, epoch: int, size: int = 10_000, seed: int = DATA.seed) -> DataFrame:
+    """``min(n, size)`` distinct rows drawn uniformly without replacement for ``epoch``:
+    the rows with the smallest seeded hash of (epoch, scan position)."""
     key = hash_long(seed, F.lit(int(epoch)), F.col(POS))
-    return (train.withColumn("_k", key).orderBy("_k", POS).limit(size)
-            .select(F.lit(int(epoch)).alias("epoch"), "user_id", "item_id", "rating"))
+    return smallest_by_key(train, key, size).select(
+        F.lit(int(epoch)).alias("epoch"), "user_id", "item_id", "rating")
 
 
 def user_positive_lists(ratings: DataFrame, threshold: float = 3.5) -> DataFrame:
