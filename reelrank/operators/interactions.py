@@ -159,16 +159,18 @@ def split_users(filtered: DataFrame, index: DataFrame, threshold: float = BPR.po
     return ranked.select("user_id", F.when(F.col("_pos") < cut, "train").otherwise("validation").alias("split"))
 
 
-def smallest_by_key(df: DataFrame, key: F.Column, size: int, tiebreak: str = POS) -> DataFrame:
+def smallest_by_key(df: DataFrame, key: F.Column, size: int, tiebreak: str = POS,
+                    n_rows: int | None = None) -> DataFrame:
     """The ``size`` rows with the smallest ``key`` (a uniform 64-bit hash), ties by
     ``tiebreak``.
 
     Keys are uniform, so a threshold a little above the expected ``size``-th key keeps
     about ``1.1 * size`` rows in a distributed filter; only those are sorted.  If the
     filter keeps fewer than ``size`` rows the threshold is widened, so the result is
-    always exact.  No task ever sorts more than the kept rows."""
+    always exact.  No task ever sorts more than the kept rows.  ``n_rows``, when the
+    caller knows it, saves counting ``df``."""
     keyed = df.withColumn("_key", key)
-    n = keyed.count()
+    n = keyed.count() if n_rows is None else int(n_rows)
     if n <= size:
         return keyed.drop("_key")
     frac = min(1.0, (1.1 * size + 64) / n)
