@@ -28,39 +28,39 @@ def content_index(inp: Inputs):
 
 def term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Term occurrences per catalog item's content text."""
-    return content_index(Inputs(spark, base))[0]
+    return content_index(Inputs.of(spark, base))[0]
 
 
 def build_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Similarity vocabulary with inverse document frequencies."""
-    return content_index(Inputs(spark, base))[1]
+    return content_index(Inputs.of(spark, base))[1]
 
 
 def build_tfidf(spark: SparkSession, base: str) -> DataFrame:
     """Unit-length TF-IDF vector of every catalog item."""
-    return content_index(Inputs(spark, base))[2]
+    return content_index(Inputs.of(spark, base))[2]
 
 
 def item_neighbors(spark: SparkSession, base: str) -> DataFrame:
     """Ten most similar other items for every catalog item."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return content.item_neighbors(content_index(inp)[2], inp.serving().select("item_id"), 10)
 
 
 def approx_item_neighbors(spark: SparkSession, base: str) -> DataFrame:
     """Approximate ten most similar items for every catalog item, with exact scores."""
-    return content.approx_item_neighbors(content_index(Inputs(spark, base))[2], 10)
+    return content.approx_item_neighbors(content_index(Inputs.of(spark, base))[2], 10)
 
 
 def lookup_titles(spark: SparkSession, base: str) -> DataFrame:
     """Typed title queries resolved to catalog items."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return content.lookup_titles(inp.raw("title_queries"), inp.serving())
 
 
 def similar_items_with_status(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(lists, lookup status per query) for the title-query batch."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     serving = inp.serving()
     looked = content.lookup_titles(inp.raw("title_queries"), serving)
     n_catalog = serving.count()
@@ -89,7 +89,7 @@ def similar_items(spark: SparkSession, base: str) -> DataFrame:
 
 def content_affinity(spark: SparkSession, base: str) -> DataFrame:
     """Mean content cosine between each requesting user's anchors and every catalog item."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return requester_affinity(inp)
 
 
@@ -109,7 +109,7 @@ def requester_affinity(inp: Inputs, requests: DataFrame | None = None) -> DataFr
 
 def recommend_cold_start(spark: SparkSession, base: str) -> DataFrame:
     """Content recommendations for cold users, seeded by their best-rated movie."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return cold_start_for(inp)
 
 

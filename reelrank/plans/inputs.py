@@ -13,6 +13,29 @@ from reelrank.operators import ingest, interactions
 from reelrank.session import cut_lineage
 from reelrank.sources.tables import POS, read_optional_table, read_table, table_path
 
+RAW_TABLES = ("ratings", "links", "movie_metadata", "keywords", "credits", "rec_requests", "title_queries")
+_SHARED: dict = {}
+
+
+def folder_fingerprint(spark: SparkSession, base: str, fmt: str = "parquet") -> tuple:
+    """(path, size, modification time) of every file of the raw tables in ``base``.
+
+    Listing is metadata only; any rewritten, added or removed file changes the result."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base, name, fmt))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out, key=str))
+
 
 @dataclass
 class Inputs:
@@ -29,6 +52,20 @@ class Inputs:
     data_cfg: DataConfig = DATA
     _memo: dict = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, spark: SparkSession, base: str, fmt: str = "parquet", data_cfg: DataConfig = DATA) -> "Inputs":
+        """The session's shared ``Inputs`` of folder ``base``.
+
+        Jobs over the same folder in one session reuse its checkpointed derived tables
+        (filtered ratings, catalog, text vectors) instead of rebuilding them; a change to
+        any raw file (size or modification time) gives a fresh instance."""
+        key = (spark.sparkContext.applicationId, base, fmt, data_cfg)
+        fp = folder_fingerprint(spark, base, fmt)
+        hit = _SHARED.get(key)
+        if hit is None or hit[0] != fp:
+            _SHARED[key] = (fp, cls(spark, base, fmt, data_cfg))
+        return _SHARED[key][1]
+
     def raw(self, name: str) -> DataFrame:
         key = ("raw", name)
         if key not in self._memo:

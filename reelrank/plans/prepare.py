@@ -20,19 +20,19 @@ from reelrank.sources.tables import POS
 # ---------------------------------------------------------------- ingestion
 def resolve_links(spark: SparkSession, base: str) -> DataFrame:
     """Crosswalk from rating movie ids to catalog ids (last non-null link per movie)."""
-    return Inputs(spark, base).crosswalk()
+    return Inputs.of(spark, base).crosswalk()
 
 
 def ingest_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned ratings: valid rows that have a link, with the catalog item id."""
-    return drop_position(Inputs(spark, base).clean())
+    return drop_position(Inputs.of(spark, base).clean())
 
 
 def ingest_ratings_job(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Write the cleaned ratings and the quarantine table; return the row counts.
 
     Law: rows read = kept + unlinked + quarantined."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     write_table(drop_position(inp.clean()), os.path.join(out_dir, "ratings_clean"))
     write_table(ingest.quarantine(inp.raw("ratings")), os.path.join(out_dir, "ratings_quarantine"))
     counts = ingest.ingest_counts(inp.raw("ratings"), inp.raw("links")).first().asDict()
@@ -42,39 +42,39 @@ def ingest_ratings_job(spark: SparkSession, base: str, out_dir: str) -> dict:
 
 def rating_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Defects and lateness of the raw rating log, one row per check."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return ingest.rating_quality_report(inp.raw("ratings"), inp.raw("links"))
 
 
 # ---------------------------------------------------------------- catalog
 def parse_genres(spark: SparkSession, base: str) -> DataFrame:
     """Genre names per catalog id."""
-    return cat.parse_genres(Inputs(spark, base).raw("movie_metadata"))
+    return cat.parse_genres(Inputs.of(spark, base).raw("movie_metadata"))
 
 
 def parse_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Keyword names per catalog id."""
-    return cat.parse_keywords(Inputs(spark, base).raw("keywords"))
+    return cat.parse_keywords(Inputs.of(spark, base).raw("keywords"))
 
 
 def parse_credits(spark: SparkSession, base: str) -> DataFrame:
     """Director and top-billed cast per catalog id."""
-    return cat.parse_credits(Inputs(spark, base).raw("credits"))
+    return cat.parse_credits(Inputs.of(spark, base).raw("credits"))
 
 
 def load_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Enriched catalog of rated movies with the content text used for similarity."""
-    return Inputs(spark, base).catalog().select(*cat.CATALOG_COLUMNS)
+    return Inputs.of(spark, base).catalog().select(*cat.CATALOG_COLUMNS)
 
 
 def load_catalog_job(spark: SparkSession, base: str, out_dir: str) -> str:
     """Write the catalog table; missing keywords or credits leave those fields empty."""
-    return write_table(Inputs(spark, base).catalog().select(*cat.CATALOG_COLUMNS), os.path.join(out_dir, "catalog"))
+    return write_table(Inputs.of(spark, base).catalog().select(*cat.CATALOG_COLUMNS), os.path.join(out_dir, "catalog"))
 
 
 def catalog_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Defect counts of the raw catalog inputs, per table and check."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return cat.catalog_quality_report(inp.raw("movie_metadata"), inp.raw("keywords"),
                                       inp.raw("credits"), inp.raw("links"))
 
@@ -82,120 +82,120 @@ def catalog_quality_report(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- interactions
 def filter_sparse(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned ratings after the bounded sparsity filter (5 per user, 10 per item)."""
-    return Inputs(spark, base).filtered().select("user_id", "item_id", "rating", "rated_at")
+    return Inputs.of(spark, base).filtered().select("user_id", "item_id", "rating", "rated_at")
 
 
 def interaction_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rating rows per user and per item of the cleaned ratings."""
-    return interactions.interaction_counts(Inputs(spark, base).clean())
+    return interactions.interaction_counts(Inputs.of(spark, base).clean())
 
 
 def item_popularity(spark: SparkSession, base: str) -> DataFrame:
     """Log-scaled popularity of every rated item."""
-    return interactions.item_popularity(Inputs(spark, base).clean())
+    return interactions.item_popularity(Inputs.of(spark, base).clean())
 
 
 def index_ids(spark: SparkSession, base: str) -> DataFrame:
     """Dense 0-based positions of the filtered users and items, by first appearance."""
-    return Inputs(spark, base).index()
+    return Inputs.of(spark, base).index()
 
 
 def first_n_users(spark: SparkSession, base: str) -> DataFrame:
     """The first 500 users in index order."""
-    return interactions.first_n_users(Inputs(spark, base).index(), 500)
+    return interactions.first_n_users(Inputs.of(spark, base).index(), 500)
 
 
 def split_rows(spark: SparkSession, base: str) -> DataFrame:
     """Random 90/10 train/validation split of the filtered ratings."""
-    return interactions.split_rows(Inputs(spark, base).filtered()).select(
+    return interactions.split_rows(Inputs.of(spark, base).filtered()).select(
         "user_id", "item_id", "rating", "split")
 
 
 def split_users(spark: SparkSession, base: str) -> DataFrame:
     """Whole-user holdout for the ranking model."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return interactions.split_users(inp.filtered(), inp.index())
 
 
 def sample_rows(spark: SparkSession, base: str, epoch: int = 1) -> DataFrame:
     """The monitoring sample of training rows for one epoch."""
-    split = interactions.split_rows(Inputs(spark, base).filtered())
+    split = interactions.split_rows(Inputs.of(spark, base).filtered())
     return interactions.sample_rows(split.where(F.col("split") == "train"), epoch)
 
 
 def user_positive_lists(spark: SparkSession, base: str) -> DataFrame:
     """Each user's sorted liked items."""
-    return interactions.user_positive_lists(Inputs(spark, base).clean())
+    return interactions.user_positive_lists(Inputs.of(spark, base).clean())
 
 
 def seed_items(spark: SparkSession, base: str) -> DataFrame:
     """Each user's single best-rated item."""
-    return interactions.seed_items(Inputs(spark, base).clean())
+    return interactions.seed_items(Inputs.of(spark, base).clean())
 
 
 def user_anchors(spark: SparkSession, base: str) -> DataFrame:
     """Each user's best-rated catalogued items."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return interactions.user_anchors(inp.clean(), inp.catalog())
 
 
 def route_users(spark: SparkSession, base: str) -> DataFrame:
     """Warm / cold / unknown status of each requesting user."""
-    return Inputs(spark, base).routed()
+    return Inputs.of(spark, base).routed()
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Normalised and checked recommendation requests."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return interactions.validate_requests(inp.raw("rec_requests"), inp.routed())
 
 
 # ---------------------------------------------------------------- statistics
 def user_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per-user activity profile."""
-    return stats.user_rating_stats(Inputs(spark, base).raw("ratings"))
+    return stats.user_rating_stats(Inputs.of(spark, base).raw("ratings"))
 
 
 def item_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per-movie rating profile."""
-    return stats.item_rating_stats(Inputs(spark, base).raw("ratings"))
+    return stats.item_rating_stats(Inputs.of(spark, base).raw("ratings"))
 
 
 def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     """Ratings, raters, items and mean rating per genre."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     return stats.genre_rating_stats(drop_position(inp.clean()), cat.parse_genres(inp.raw("movie_metadata")))
 
 
 def weekly_top_items(spark: SparkSession, base: str) -> DataFrame:
     """The ten most-rated movies of each week."""
-    return stats.weekly_top_items(Inputs(spark, base).raw("ratings"))
+    return stats.weekly_top_items(Inputs.of(spark, base).raw("ratings"))
 
 
 def rating_value_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Star-value frequencies before and after half stars."""
-    return stats.rating_value_distribution(Inputs(spark, base).raw("ratings"))
+    return stats.rating_value_distribution(Inputs.of(spark, base).raw("ratings"))
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Lateness of log rows per arrival day."""
-    return stats.late_arrival_report(Inputs(spark, base).raw("ratings"))
+    return stats.late_arrival_report(Inputs.of(spark, base).raw("ratings"))
 
 
 def approx_distinct_raters(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog estimate of distinct raters per movie."""
-    return stats.approx_distinct_raters(Inputs(spark, base).raw("ratings"))
+    return stats.approx_distinct_raters(Inputs.of(spark, base).raw("ratings"))
 
 
 def approx_rating_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 90th-percentile rating per movie."""
-    return stats.rating_quantiles(Inputs(spark, base).raw("ratings"))
+    return stats.rating_quantiles(Inputs.of(spark, base).raw("ratings"))
 
 
 def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     """One-row summary: ratings read and kept, users, items, keyword tokens and the share
     removed by the sparsity filter.  Only scalars reach the driver."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     n_read = inp.raw("ratings").count()
     clean = inp.clean()
     linked = clean.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("u")).first()

@@ -11,7 +11,7 @@ from reelrank.streaming import jobs
 
 def upsert_current_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Each user's current rating of each movie, from one merge of the whole log."""
-    return finalize_current(upsert_current(None, Inputs(spark, base).raw("ratings")))
+    return finalize_current(upsert_current(None, Inputs.of(spark, base).raw("ratings")))
 
 
 def stream_ingest_ratings(spark: SparkSession, base: str) -> DataFrame:

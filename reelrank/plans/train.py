@@ -18,7 +18,7 @@ from reelrank.sources.tables import POS
 
 def init_factors(spark: SparkSession, base: str, k: int = MF.k, std: float = MF.init_std) -> DataFrame:
     """Initial factor rows for every filtered user and item."""
-    f = Inputs(spark, base).filtered()
+    f = Inputs.of(spark, base).filtered()
     u = models.init_factors(f.select(F.col("user_id").alias("id")).distinct(), "user", k, std)
     i = models.init_factors(f.select(F.col("item_id").alias("id")).distinct(), "item", k, std)
     return u.unionByName(i)
@@ -26,7 +26,7 @@ def init_factors(spark: SparkSession, base: str, k: int = MF.k, std: float = MF.
 
 def bias_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Bias-only model of the filtered ratings: mu, item and user offsets."""
-    mu, users, items = models.bias_baseline(Inputs(spark, base).filtered())
+    mu, users, items = models.bias_baseline(Inputs.of(spark, base).filtered())
     return (users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "bias")
             .unionByName(items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "bias"))
             .withColumn("mu", F.lit(mu)))
@@ -34,7 +34,7 @@ def bias_baseline(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_negatives(spark: SparkSession, base: str) -> DataFrame:
     """Five uniform negative draws per liked row of the filtered ratings."""
-    return sampling.sample_negatives(Inputs(spark, base).filtered())
+    return sampling.sample_negatives(Inputs.of(spark, base).filtered())
 
 
 class MFRun:
@@ -78,18 +78,18 @@ def history_frame(spark, history: list[tuple], metric: str, higher_is_better: bo
 
 def train_mf(spark: SparkSession, base: str) -> DataFrame:
     """Biased MF factors ``(side, id, bias, factors)`` trained with early stopping."""
-    return MFRun(Inputs(spark, base)).model.as_table()
+    return MFRun(Inputs.of(spark, base)).model.as_table()
 
 
 def training_history(spark: SparkSession, base: str) -> DataFrame:
     """Per-epoch train-sample and validation RMSE of the MF run."""
-    return MFRun(Inputs(spark, base)).history_table()
+    return MFRun(Inputs.of(spark, base)).history_table()
 
 
 def evaluate_model(spark: SparkSession, base: str) -> DataFrame:
     """The evaluation report of the trained MF model on its validation rows; the report
     and the rating histogram are written beside the model."""
-    inp = Inputs(spark, base)
+    inp = Inputs.of(spark, base)
     run = MFRun(inp)
     pred = evaluate.predictions(inp, run.model, run.val)
     report = evaluate.metrics_report(inp, run.model, pred)
@@ -122,9 +122,16 @@ class BPRRun:
         write_table(self.model.as_table(), f"{self.model_dir}/factors")
 
 
+def bpr_training_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per-epoch ranking proxy of the BPR run: over the first training users ('train') and
+    the held-out users ('val'); is_best marks the epoch early stopping keeps."""
+    run = BPRRun(Inputs.of(spark, base))
+    return history_frame(spark, run.history, "auc_proxy", higher_is_better=True)
+
+
 def train_bpr(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise-ranking factors ``(side, id, factors)``."""
-    return BPRRun(Inputs(spark, base)).model.as_table().select("side", "id", "factors")
+    return BPRRun(Inputs.of(spark, base)).model.as_table().select("side", "id", "factors")
 
 
 def trained_model(inp: Inputs) -> FactorModel:
@@ -132,4 +139,4 @@ def trained_model(inp: Inputs) -> FactorModel:
 
 
 __all__ = ["init_factors", "bias_baseline", "sample_negatives", "train_mf", "training_history",
-           "evaluate_model", "train_bpr", "POS"]
+           "evaluate_model", "train_bpr", "bpr_training_history", "POS"]
