@@ -31,24 +31,36 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder, configuring the context from the session.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and durable job state.
+
+    It is ``spark.checkpoint.dir`` as the session names it.  Only a local-mode session
+    without that setting gets a fresh temporary folder (``spark.checkpoint.dir`` cannot be
+    changed on a running session, so the folder is remembered per application); a cluster
+    session must name a shared one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="reelrank-ckpt-")
+    return _LOCAL_ROOTS[app]
+
 
-    The folder comes from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh temporary folder; a cluster session must name a shared one.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the context's reliable checkpoint folder, setting it under
+    :func:`checkpoint_root` when the context has none yet."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-        configured = tempfile.mkdtemp(prefix="reelrank-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir() or checkpoint_root(spark)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -58,11 +70,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder (``spark.checkpoint.dir``) for tables that
-    must outlive one session, such as model epochs and streaming progress."""
-    ensure_checkpoint_dir(spark)
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return "/".join([root.rstrip("/"), "reelrank", *parts])
+    """A path under the shared checkpoint folder for tables that must outlive one job,
+    such as model epochs, run outputs and streaming progress."""
+    return "/".join([checkpoint_root(spark).rstrip("/"), "reelrank", *parts])
 
 
 def delete_path(spark: SparkSession, path: str) -> None:

@@ -10,14 +10,13 @@ import tempfile
 
 import pytest
 
-from reelrank.session import local_session
+from reelrank.session import ensure_checkpoint_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, memory="6g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelrank-test-"))
+    ensure_checkpoint_dir(session)
     yield session
 
 
