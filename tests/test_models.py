@@ -113,3 +113,18 @@ def test_score_and_clip(spark):
     assert np.isclose(r["score"], 3.0 + bu[1] + bi[2] + P[1] @ Q[2])
     pred = models.predict_ratings(pairs, FactorModel(model.users, model.items, 10.0, 3)).collect()
     assert all(p["prediction"] == 5.0 for p in pred)
+
+
+def test_negative_draws_uniform_and_never_liked():
+    rng = np.random.default_rng(11)
+    n_items = 8
+    # user 0 likes items 0-2, user 1 likes every item, user 2 likes item 5 twice
+    upos = np.array([0, 0, 0, 1, 1, 1, 1, 1, 1, 1, 1, 2, 2])
+    ipos = np.array([0, 1, 2, 0, 1, 2, 3, 4, 5, 6, 7, 5, 5])
+    tu, ti, tj = training.draw_negatives(upos, ipos, n_items, 4000, rng)
+    assert set(tu.tolist()) == {0, 2}
+    assert (tu == 0).sum() == 3 * 4000 and (tu == 2).sum() == 2 * 4000
+    liked = {(0, 0), (0, 1), (0, 2), (2, 5)}
+    assert not any((u, j) in liked for u, j in zip(tu.tolist(), tj.tolist()))
+    counts = np.bincount(tj[tu == 0], minlength=n_items)[3:]
+    assert counts.min() > 0.9 * counts.mean() and counts.max() < 1.1 * counts.mean()
