@@ -62,13 +62,26 @@ def _with_position(df: DataFrame, fmt: str) -> DataFrame:
     return df.withColumn(POS, pos)
 
 
+def _from_text(col: Column, dtype: T.DataType) -> Column:
+    """A CSV text cell as ``dtype``: malformed values read as null instead of failing the
+    job, and whole numbers written with a fraction ('862.0') read as integers."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        value = col.try_cast("double")
+        whole = (value.isNotNull() & ~F.isnan(value) & (value == F.floor(value))
+                 & (F.abs(value) < F.lit(9.2e18 if isinstance(dtype, T.LongType) else 2.1e9)))
+        return F.when(whole, value.cast(dtype))
+    if isinstance(dtype, T.StringType):
+        return col
+    return col.try_cast(dtype)
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                with_position: bool = True) -> DataFrame:
     """Read raw table ``name`` from ``path`` with its declared schema.
 
-    Parquet columns are read by name; CSV files are read by header and then selected by
-    name, since an explicit CSV schema binds by position.  Quoted newlines and doubled
-    quotes inside CSV cells are supported.
+    Parquet columns are read by name; CSV files are read by header as text and then
+    converted by name, since an explicit CSV schema binds by position.  Quoted newlines and
+    doubled quotes inside CSV cells are supported; malformed numbers read as null.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
@@ -77,7 +90,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
         df = raw.select([
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in raw.columns
+            (_from_text(F.col(f"`{f.name}`"), f.dataType) if f.name in raw.columns
              else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ] + [F.col("_metadata")])
