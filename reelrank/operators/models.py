@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.config import MF
 from reelrank.functions.scalars import clip, dot, normal
 from reelrank.functions.shipping import ship_by_value
+from reelrank.session import cut_lineage
 
 ship_by_value(__name__)
 
@@ -166,6 +167,9 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
         items = model.items.withColumn("pen", F.lit(0.0))
     if "thr" not in users.columns:
         users = users.withColumn("thr", F.lit(float("-inf")))
+    # The candidate items (at most the catalog) are counted and then scored; materialising
+    # them once keeps their popularity aggregate and joins from running twice.
+    items = cut_lineage(items.select("item_id", "bias", "factors", "pen"))
     n_items = items.count()
     n_users = users.count()
     if n_items == 0 or n_users == 0:
