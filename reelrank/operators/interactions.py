@@ -46,15 +46,17 @@ def filter_sparse(ratings: DataFrame, min_user: int = DATA.min_user_ratings,
 
     A pass counts rows per user and per item over the current rows and keeps rows whose
     user and item both meet the minimums (both counted before the pass).  Passes stop when
-    one would remove nothing, or after ``max_passes``.  Each pass that removes rows is cut
-    from its lineage with a reliable checkpoint; the driver only sees counts.
+    one would remove nothing, or after ``max_passes``.  Each pass materialises the small
+    tables of too-sparse user and item ids (map-side partial counts, so a movie holding a
+    tenth of the rows is no hot spot), tests them for emptiness cheaply, and writes the
+    surviving rows with a reliable checkpoint; the driver only sees emptiness flags.
     """
     current = cut_lineage(ratings)
     for _ in range(max_passes):
-        bad_users = (current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") < min_user).select("user_id"))
-        bad_items = (current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") < min_item).select("item_id"))
+        bad_users = cut_lineage(current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                                .where(F.col("n") < min_user).select("user_id"))
+        bad_items = cut_lineage(current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+                                .where(F.col("n") < min_item).select("item_id"))
         if bad_users.isEmpty() and bad_items.isEmpty():
             break
         current = cut_lineage(current.join(bad_users, "user_id", "left_anti")
