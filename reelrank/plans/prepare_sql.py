@@ -171,3 +171,16 @@ users AS (SELECT f.user_id, avg(f.rating - mu.mu - i.bias) AS bias
 SELECT 'user' AS side, user_id AS id, bias, mu FROM users, mu
 UNION ALL
 SELECT 'item', item_id, bias, mu FROM items, mu"""
+
+# The q-quantile is the smallest rating with at least q of the movie's ratings at or below
+# it; comparisons are kept in integers (2 * cum >= n, 10 * cum >= 9 * n).
+RATING_QUANTILES_SQL = f"""WITH counts AS (
+  SELECT movie_id, rating, count(*) AS c FROM ratings WHERE {VALID} GROUP BY 1, 2),
+cum AS (SELECT movie_id, rating,
+               sum(c) OVER (PARTITION BY movie_id ORDER BY rating) AS cum,
+               sum(c) OVER (PARTITION BY movie_id) AS n
+        FROM counts)
+SELECT movie_id, CAST(max(n) AS BIGINT) AS n_ratings,
+       min(rating) FILTER (WHERE 2 * cum >= n) AS median_rating,
+       min(rating) FILTER (WHERE 10 * cum >= 9 * n) AS p90_rating
+FROM cum GROUP BY movie_id"""

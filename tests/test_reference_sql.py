@@ -28,6 +28,7 @@ CASES = {
     "rating_value_distribution": (prepare.rating_value_distribution, prepare_sql.RATING_VALUE_DISTRIBUTION_SQL),
     "late_arrival_report": (prepare.late_arrival_report, prepare_sql.LATE_ARRIVAL_REPORT_SQL),
     "bias_baseline": (train.bias_baseline, prepare_sql.BIAS_BASELINE_SQL),
+    "approx_rating_quantiles": (prepare.approx_rating_quantiles, prepare_sql.RATING_QUANTILES_SQL),
 }
 
 
