@@ -129,6 +129,15 @@ def bpr_training_history(spark: SparkSession, base: str) -> DataFrame:
     return history_frame(spark, run.history, "auc_proxy", higher_is_better=True)
 
 
+def recommend_top_n_bpr(spark: SparkSession, base: str) -> DataFrame:
+    """The request batch's penalised top-n lists scored with the trained pairwise model
+    (score = p_u . q_i minus the popularity penalty), for comparison with the rating
+    model's lists on the same requests."""
+    from reelrank.plans import serve
+    inp = Inputs.of(spark, base)
+    return serve.top_n_lists(inp, BPRRun(inp).model)
+
+
 def train_bpr(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise-ranking factors ``(side, id, factors)``."""
     return BPRRun(Inputs.of(spark, base)).model.as_table().select("side", "id", "factors")
@@ -139,4 +148,4 @@ def trained_model(inp: Inputs) -> FactorModel:
 
 
 __all__ = ["init_factors", "bias_baseline", "sample_negatives", "train_mf", "training_history",
-           "evaluate_model", "train_bpr", "bpr_training_history", "POS"]
+           "evaluate_model", "train_bpr", "bpr_training_history", "recommend_top_n_bpr", "POS"]

@@ -39,3 +39,20 @@ def test_bpr_ranks_liked_items_above_average(spark, small, scratch):
     run = BPRRun(Inputs(spark, small), model_dir=f"{scratch}/bpr")
     assert auc_proxy_value(run.model, run.train_pos, run.train_users) >= 0.7
     assert run.model.items.where(F.col("bias") != 0).count() == 0
+
+
+def test_bpr_lists_follow_the_serving_laws(spark, small):
+    from reelrank.plans.train import recommend_top_n_bpr
+    rows = recommend_top_n_bpr(spark, small).collect()
+    assert rows
+    inp = Inputs.of(spark, small)
+    seen = {(r["user_id"], r["item_id"]) for r in inp.clean().select("user_id", "item_id").collect()}
+    users = {r["request_id"]: r["user_id"] for r in inp.raw("rec_requests").collect()}
+    by_req = {}
+    for r in rows:
+        by_req.setdefault(r["request_id"], []).append(r)
+    for rid, rs in by_req.items():
+        rs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rs] == list(range(1, len(rs) + 1))
+        assert all(a["score"] >= b["score"] for a, b in zip(rs, rs[1:]))
+        assert not any((users[rid], r["item_id"]) in seen for r in rs)
