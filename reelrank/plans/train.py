@@ -119,6 +119,7 @@ class BPRRun:
             train_pos, val_pos, first_val, filtered.select("user_id").distinct(),
             filtered.select("item_id").distinct(), self.model_dir, cfg)
         self.train_pos, self.train_users = train_pos, train_users
+        self.val_pos, self.val_users = val_pos, val_users
         write_table(self.model.as_table(), f"{self.model_dir}/factors")
 
 
@@ -138,6 +139,25 @@ def recommend_top_n_bpr(spark: SparkSession, base: str) -> DataFrame:
     return serve.top_n_lists(inp, BPRRun(inp).model)
 
 
+def evaluate_bpr(spark: SparkSession, base: str) -> DataFrame:
+    """Report ``(metric, value)`` for the trained pairwise model: its ranking proxy over
+    training and held-out users, and the coverage and diversity of its evaluation lists
+    (first 500 users, seen items left in, popularity penalty 0.05), rounded to 4 decimals."""
+    from reelrank.operators import metrics
+    from reelrank.session import cut_lineage
+    inp = Inputs.of(spark, base)
+    run = BPRRun(inp)
+    proxies = training.auc_proxy_values(run.model, {"train": (run.train_pos, run.train_users),
+                                                    "validation": (run.val_pos, run.val_users)})
+    lists = cut_lineage(evaluate.evaluation_lists(inp, run.model))
+    cov = metrics.catalog_coverage(lists, run.model.items.select("item_id")).first()["coverage"]
+    div = metrics.intra_list_diversity(lists, inp.catalog()).first()["diversity"]
+    rows = [("auc_proxy_train", proxies["train"]), ("auc_proxy_validation", proxies["validation"]),
+            ("coverage", cov), ("diversity", div)]
+    return spark.createDataFrame(rows, "metric string, value double").select(
+        "metric", F.bround("value", 4).alias("value"))
+
+
 def train_bpr(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise-ranking factors ``(side, id, factors)``."""
     return BPRRun(Inputs.of(spark, base)).model.as_table().select("side", "id", "factors")
@@ -148,4 +168,4 @@ def trained_model(inp: Inputs) -> FactorModel:
 
 
 __all__ = ["init_factors", "bias_baseline", "sample_negatives", "train_mf", "training_history",
-           "evaluate_model", "train_bpr", "bpr_training_history", "recommend_top_n_bpr", "POS"]
+           "evaluate_model", "train_bpr", "bpr_training_history", "recommend_top_n_bpr", "evaluate_bpr", "POS"]

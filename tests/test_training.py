@@ -56,3 +56,11 @@ def test_bpr_lists_follow_the_serving_laws(spark, small):
         assert [r["rank"] for r in rs] == list(range(1, len(rs) + 1))
         assert all(a["score"] >= b["score"] for a, b in zip(rs, rs[1:]))
         assert not any((users[rid], r["item_id"]) in seen for r in rs)
+
+
+def test_evaluate_bpr_report(spark, small):
+    from reelrank.plans.train import evaluate_bpr
+    got = {r["metric"]: r["value"] for r in evaluate_bpr(spark, small).collect()}
+    assert set(got) == {"auc_proxy_train", "auc_proxy_validation", "coverage", "diversity"}
+    assert got["auc_proxy_train"] >= 0.7
+    assert all(0.0 <= v <= 1.0 for v in got.values())
