@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from reelrank.plans import content
 from tests import brute
 
 
-def test_term_counts_and_tfidf(spark, small):
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_term_counts_and_tfidf(spark, request, tables):
+    small = request.getfixturevalue(tables)
     docs = brute.serving_content(small)
     want_counts = brute.term_counts(docs)
     got = {}
@@ -23,7 +27,9 @@ def test_term_counts_and_tfidf(spark, small):
         assert math.isclose(r["weight"], want[r["item_id"]][r["term"]], rel_tol=1e-9)
 
 
-def test_item_neighbors_exact(spark, small):
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_item_neighbors_exact(spark, request, tables):
+    small = request.getfixturevalue(tables)
     docs = brute.serving_content(small)
     vectors = brute.tfidf(docs)
     catalog = sorted(docs)
