@@ -146,13 +146,14 @@ def _topn_block(mu: float):
 
 def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None = None,
                 exclude: DataFrame | None = None, items_per_block: int = ITEMS_PER_BLOCK,
-                users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
+                users_per_block: int = USERS_PER_BLOCK, items_materialised: bool = False) -> DataFrame:
     """Best items per user by ``mu + b_u + b_i + p.q - pen``.
 
     ``users(user_id, n[, thr])`` asks for up to ``n`` items with score at least ``thr``;
     ``items(item_id, bias, factors, pen)`` are the candidates (default: every model item,
     pen 0); ``exclude(user_id, item_id)`` pairs are never returned.  Ties go to the lower
-    item id.  Returns ``(user_id, rank, item_id, score)``.
+    item id.  Returns ``(user_id, rank, item_id, score)``.  ``items_materialised`` says the
+    caller has already checkpointed ``items`` (for several passes over the same items).
 
     Users and items are hashed into blocks.  Each user row goes to every item block and
     each item row to every user block, so a (user block, item block) pair meets in one
@@ -169,7 +170,9 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
         users = users.withColumn("thr", F.lit(float("-inf")))
     # The candidate items (at most the catalog) are counted and then scored; materialising
     # them once keeps their popularity aggregate and joins from running twice.
-    items = cut_lineage(items.select("item_id", "bias", "factors", "pen"))
+    items = items.select("item_id", "bias", "factors", "pen")
+    if not items_materialised:
+        items = cut_lineage(items)
     n_items = items.count()
     n_users = users.count()
     if n_items == 0 or n_users == 0:

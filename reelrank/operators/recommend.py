@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.config import CONTENT, RECOMMEND
 from reelrank.operators.content import nearest_items, unknown_title
 from reelrank.operators.models import FactorModel, top_n_items
+from reelrank.session import cut_lineage
 
 LIST_SCHEMA = "request_id long, rank int, item_id long, title string, score double"
 
@@ -76,15 +77,17 @@ def recommend_hybrid(model: FactorModel, requests: DataFrame, popularity: DataFr
     products."""
     reqs = request_sizes(requests)
     users = reqs.groupBy("user_id").agg(F.max("n").alias("n"))
-    items = penalised_items(model, popularity, penalty, restrict=catalog)
-    first = top_n_items(model, users, items, exclude=seen)
+    # Both passes score the same candidates, so they are materialised once here.
+    items = cut_lineage(penalised_items(model, popularity, penalty, restrict=catalog))
+    first = top_n_items(model, users, items, exclude=seen, items_materialised=True)
     nth = (first.join(users, "user_id").where(F.col("rank") == F.col("n"))
            .select("user_id", F.col("score").alias("_nth")))
     margin = (1.0 - alpha) / alpha if alpha > 0 else float("inf")
     bound = users.join(nth, "user_id", "left").select(
         "user_id", F.lit(2 ** 31 - 1).alias("n"),
         F.coalesce(F.col("_nth") - F.lit(margin + 1e-9), F.lit(float("-inf"))).alias("thr"))
-    cands = top_n_items(model, bound, items, exclude=seen).select("user_id", "item_id", "score")
+    cands = top_n_items(model, bound, items, exclude=seen, items_materialised=True).select(
+        "user_id", "item_id", "score")
     affinity = (cands.select("user_id", "item_id").join(tfidf.select("item_id", "term", F.col("weight").alias("wi")),
                                                         "item_id")
                 .join(profiles.select("user_id", "term", F.col("weight").alias("wu")), ["user_id", "term"])
