@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files
+from reelrank.llm import extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 from reelrank.session import shared_dir
 
 
@@ -61,3 +61,13 @@ def dedup_document_lines(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Weighted-sampling fingerprints of every document and of an edited version of it."""
     return fingerprints.edited_fingerprints(_documents(spark, base))
+
+
+def page_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract_articles(spark.read.parquet(f"{base}/pages.parquet"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learned from the label table."""
+    return toxicity.score_texts(_documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
