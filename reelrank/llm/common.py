@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.shipping import ship_by_value
+from reelrank.session import shared_dir
+
+ship_by_value(__name__)
+
 #: A word is a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,3 +38,19 @@ def join_lookup(df: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     if lookup.limit(broadcast_rows + 1).count() <= broadcast_rows:
         right = F.broadcast(right)
     return df.join(right, df[key].eqNullSafe(right["_lookup_key"]), how).drop("_lookup_key")
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Cut lineage by a Parquet table in the session's shared folder, which takes a third of
+    the room of a checkpoint for wide rows."""
+    path = shared_dir(df.sparkSession, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level tokenizer files: printable ones
+    for themselves, the others for the characters from U+0100 on, in order."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import join_lookup
+from reelrank.llm.common import join_lookup, written
 from reelrank.session import cut_lineage
 
 
@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, max_edits: int,
     """``(_id, _text, dropped)``: the positions of the lines to remove from each document."""
     lines = _lines(docs, id_col, text_col, min_chars).withColumn("hash", F.xxhash64("line"))
     stored, sought = segment_keys(F.col("line"), max_edits)
-    first = cut_lineage(lines.groupBy("hash").agg(
+    first = written(lines.groupBy("hash").agg(
         F.min(F.struct("_id", "_pos", "_text", stored.alias("stored"), sought.alias("sought"))).alias("first")))
     close = close_lines(first, lines, max_edits).select("hash").distinct()
     fate = first.join(close.withColumn("close", F.lit(True)), "hash", "left").select(

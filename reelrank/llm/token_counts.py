@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.shipping import ship_by_value
-from reelrank.llm.common import as_bytes
+from reelrank.llm.common import as_bytes, byte_characters
 
 ship_by_value(__name__)
 
@@ -28,11 +28,8 @@ _REMEMBERED_BYTES, _REMEMBERED_WORDS = 40, 400_000
 
 
 def byte_vocabulary(tokenizer_json: str) -> list[bytes]:
-    """The pieces of a byte-level tokenizer file, in which printable characters stand for
-    themselves and the other bytes for the characters from U+0100 on, in order."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+    """The pieces of a byte-level tokenizer file."""
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
     with open(tokenizer_json, encoding="utf-8") as file:
         return [bytes(map(byte_of.__getitem__, piece)) for piece in json.load(file)["model"]["vocab"]]
 
