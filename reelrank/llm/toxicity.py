@@ -13,7 +13,7 @@ both kinds every score is 0."""
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,13 +34,21 @@ def _grams(word: bytes) -> set[bytes]:
     return {marked[i:i + n] for n in _GRAMS for i in range(len(marked) - n + 1)}
 
 
-def evidence(toxic: list[set[bytes]], other: list[set[bytes]], least: int = 3) -> dict[bytes, float]:
-    """Log-odds of what occurs in at least ``least`` texts and speaks for toxic ones."""
-    yes, no = Counter(x for s in toxic for x in s), Counter(x for s in other for x in s)
-    odds = {x: float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((no[x] + 0.5) / (len(other) + 1))) for x, n in yes.items() if n >= least}
+def evidence(texts: list[bytes], labels: list[int], parts: Callable[[bytes], set[bytes]], least: int = 3) -> dict[bytes, float]:
+    """Log-odds of the parts that occur in at least ``least`` toxic texts and speak for them.
+    Parts of other texts are counted only if toxic ones have them, which keeps this small."""
+    toxic = Counter(x for t, y in zip(texts, labels) if y for x in parts(t))
+    toxic = {x: n for x, n in toxic.items() if n >= least}
+    other = Counter(x for t, y in zip(texts, labels) if not y for x in parts(t) if x in toxic)
+    n_toxic = sum(labels)
+    odds = {x: float(np.log((n + 0.5) / (n_toxic + 1)) - np.log((other[x] + 0.5) / (len(labels) - n_toxic + 1))) for x, n in toxic.items()}
     return {x: v for x, v in odds.items() if v > 1}
 
 
+def _bare(text: bytes) -> set[bytes]:
+    return {w.strip(_MARKS) for w in text.lower().split()}
+
+
 class Words(dict):
     """Maps a word to a row of ``table``, its inputs to the network; row 0 is padding."""
 
@@ -169,10 +177,8 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 4) -> dict | None
     label = np.array(labels, np.float32)
     if not 0 < label.sum() < len(label):
         return None
-    bare = [{w.strip(_MARKS) for w in t.lower().split()} for t in texts]
-    grams = [{g for w in s if len(w) < 64 for g in _grams(w)} for s in bare]
-    split = lambda sets: ([s for s, y in zip(sets, labels) if y], [s for s, y in zip(sets, labels) if not y])
-    words, network = Words(evidence(*split(bare)), evidence(*split(grams))), Network()
+    grams = evidence(texts, labels, lambda t: {g for w in _bare(t) if len(w) < 64 for g in _grams(w)})
+    words, network = Words(evidence(texts, labels, _bare), grams), Network()
     rows, text = words.windows(texts)
     strength = words.table[rows].sum((1, 2))
     order = np.lexsort([strength, text])
