@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,42 +26,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.shipping import ship_by_value
+from reelrank.llm.common import byte_characters
 
 ship_by_value(__name__)
 
 SEQUENCE, BATCH_SEQUENCES = 2048, 128
-#: Pieces of text up to this length are remembered with their ids, this many in a worker.
-_REMEMBERED_CHARS, _REMEMBERED_PIECES = 32, 400_000
+#: Words up to this length are remembered with their ids, this many in a worker.
+_REMEMBERED_CHARS, _REMEMBERED_WORDS = 32, 400_000
 
 
 class Encoder:
-    """Encodes texts with a ``tokenizers`` tokenizer that splits before a space.
+    """Encodes texts with a byte-level ``tokenizers`` tokenizer, each different word once.
 
-    Such a tokenizer never joins characters across a single space, so a text's ids are those of
-    its space-led words in a row, and a word that was seen before needs no second run.  A text
-    with white space beside white space is encoded as a whole."""
+    Such a tokenizer never joins characters across a single space or line end, nor a letter
+    with the stop or comma after it, so a text's ids are those of its words in a row.  A text
+    with any other white space is encoded as a whole."""
 
     def __init__(self, tokenizer_json: str, dtype: type):
-        import re
-
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {}
-        self.uneven = re.compile(r"\s\s|^\s|\s$").search
+        self.tokenizer, self.kind, self.known = Tokenizer.from_str(tokenizer_json), np.dtype(dtype).char, {}
+        self.model, self.characters = self.tokenizer.model, dict(enumerate(byte_characters()))
+        self.marks = dict(zip(".,", self._run([".", ","])))
+        self.line_end = len(self._run(["\n"])[0])
 
     def _run(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of new words; one at the start of a line begins with the line end, the others
+        follow a space."""
+        # Letters after a space are one unit to the tokenizer: its model can take them directly.
+        stems = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        new = [w for w in {stems.get(w, w) for w in words} if w not in self.known]
+        others = [w for w in new if not w.isalpha()]
+        ids = dict(zip(others, self._run([w if w[:1] == "\n" else " " + w for w in others])))
+        for word in new:
+            if word.isalpha():
+                spelled = f" {word}".encode().decode("latin-1").translate(self.characters)
+                ids[word] = array(self.kind, [piece.id for piece in self.model.tokenize(spelled)]).tobytes()
+        for word, stem in stems.items():
+            ids[word] = (self.known.get(stem) or ids[stem]) + self.marks[word[-1]]
+        if len(self.known) > _REMEMBERED_WORDS:
+            self.known.clear()
+        self.known.update((w, i) for w, i in ids.items() if len(w) <= _REMEMBERED_CHARS)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an array."""
-        pieces = [[t] if self.uneven(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
-        if len(self.known) > _REMEMBERED_PIECES:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        once = dict(zip(new, self._run(new)))
-        ids = [b"".join([known if (known := self.known.get(p)) is not None else once[p] for p in row]) for row in pieces]
-        self.known |= {p: i for p, i in once.items() if len(p) <= _REMEMBERED_CHARS}
-        return ids
+        plain = [len(t.split()) == t.count(" ") + t.count("\n") + 1 for t in texts]
+        words = [f"\n{t}".replace("\n", " \n")[1:].split(" ") if p else [] for t, p in zip(texts, plain)]
+        found = [list(map(self.known.get, row)) for row in words]
+        new = self._learn({w for row, ids in zip(words, found) if None in ids for w, i in zip(row, ids) if i is None})
+        whole = iter(self._run([t for t, p in zip(texts, plain) if not p]))
+        return [b"".join([new[w] if i is None else i for w, i in zip(row, ids)] if None in ids else ids)[self.line_end:] if p
+                else next(whole) for row, ids, p in zip(words, found, plain)]
 
 
 class SequenceWriter:
