@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 SAMPLES = 48
 #: So many samples are drawn for a word at once; longer code the JVM leaves uncompiled.
 _AT_ONCE = 16
-_BLOCK_DOCS, _MAX_BLOCKS = 512, 32_768
+#: Neighbouring documents in a block, most blocks, and blocks in a task.
+_BLOCK_DOCS, _MAX_BLOCKS, _TASK_BLOCKS = 512, 32_768, 4
 
 
 def _uniform(bits: Column, at: int) -> Column:
@@ -87,6 +88,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     before = F.struct(F.pmod(F.col("_at") - 1, F.lit(len(bounds))).alias("_block"), F.lit(True).alias("visitor"))
     own = F.struct(F.col("_at").alias("_block"), F.lit(False).alias("visitor"))
     dealt = placed.select("id", "text", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("_to")).select("id", "text", "_to.*")
+    # The words of a task's documents should fit in memory, which the size of the texts does not show.
+    dealt = dealt.repartition(-(-len(bounds) // _TASK_BLOCKS), "_block")
     line = Window.partitionBy("_block").orderBy("visitor", "id", "text")
     return dealt.select("_block", F.row_number().over(line).alias("_row"), "id", "text",
                         F.lead("text").over(line).alias("next_text"), "visitor")
