@@ -58,7 +58,7 @@ def extract_names(cell: Column, key: str = "name") -> Column:
 
 
 def extract_job(cell: Column, job: str = "Director") -> Column:
-    """Name of the first entry whose ``job`` equals ``job`` exactly, else ''."""
-    entries = F.filter(parse_entries(cell, ["name", "job"]),
-                       lambda e: (e["job"] == F.lit(job)) & e["name"].isNotNull())
+    """Name of the first entry whose ``job`` equals ``job`` exactly; '' if there is none or it
+    has no name."""
+    entries = F.filter(parse_entries(cell, ["name", "job"]), lambda e: e["job"] == F.lit(job))
     return F.coalesce(F.get(entries, 0)["name"], F.lit(""))

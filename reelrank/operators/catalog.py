@@ -13,9 +13,15 @@ from reelrank.sources.tables import POS
 _LONG_LIMIT = 9.2e18
 
 
+def _number(text: Column) -> Column:
+    """The number a text is, else null; a cast alone would also read suffixes, as in '862d'."""
+    bare = strip_ws(text)
+    return F.when(bare.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), bare.try_cast("double"))
+
+
 def catalog_id(text: Column) -> Column:
     """Catalog id text as a whole number (white space allowed, '862.0' reads 862), else null."""
-    value = strip_ws(text).try_cast("double")
+    value = _number(text)
     whole = (value.isNotNull() & ~F.isnan(value) & (F.abs(value) < _LONG_LIMIT)
              & (value == F.floor(value)))
     return F.when(whole, value.cast("long"))
@@ -23,7 +29,7 @@ def catalog_id(text: Column) -> Column:
 
 def numeric_or_zero(text: Column) -> Column:
     """The number the text reads as, else 0 (NaN also reads as 0)."""
-    value = strip_ws(text).try_cast("double")
+    value = _number(text)
     return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
 
 

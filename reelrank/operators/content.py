@@ -153,7 +153,7 @@ def _search_titles(groups: tuple, queries: pd.DataFrame, titles: pd.DataFrame) -
     return pd.DataFrame(out, columns=["query_id", "found", "pos_file", "pos_block", "pos_row", "item_id"])
 
 
-_SEARCH_SCHEMA = "query_id long, found boolean, pos_file long, pos_block long, pos_row long, item_id long"
+_SEARCH_SCHEMA = "query_id long, found boolean, pos_file string, pos_block long, pos_row long, item_id long"
 
 
 def lookup_titles(queries: DataFrame, catalog: DataFrame, n_buckets: int | None = None) -> DataFrame:

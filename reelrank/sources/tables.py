@@ -51,8 +51,9 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
-def _with_position(df: DataFrame, fmt: str) -> DataFrame:
-    file_key = F.xxhash64(F.col("_metadata.file_path"))
+def _with_position(df: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Files are in order of their names within the table, wherever the table lies."""
+    file_key = F.substring_index("_metadata.file_path", os.path.basename(path.rstrip("/")), -1)
     if fmt == "parquet":
         pos = F.struct(file_key.alias("file"), F.lit(0).cast("long").alias("block"),
                        F.col("_metadata.row_index").alias("row"))
@@ -97,7 +98,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if with_position:
-        df = _with_position(df, fmt)
+        df = _with_position(df, path, fmt)
     if fmt == "csv":
         df = df.drop("_metadata")
     return df
@@ -108,7 +109,7 @@ def empty_table(spark: SparkSession, name: str, with_position: bool = True) -> D
     schema = SCHEMAS[name]
     if with_position:
         schema = T.StructType(schema.fields + [T.StructField(POS, T.StructType([
-            T.StructField("file", L), T.StructField("block", L), T.StructField("row", L)]))])
+            T.StructField("file", S), T.StructField("block", L), T.StructField("row", L)]))])
     return spark.createDataFrame([], schema)
 
 

@@ -54,8 +54,8 @@ def director(cell):
     if not isinstance(value, list):
         return ""
     for e in value:
-        if isinstance(e, dict) and e.get("job") == "Director" and e.get("name") is not None:
-            return e["name"]
+        if isinstance(e, dict) and e.get("job") == "Director":
+            return e.get("name") or ""
     return ""
 
 

@@ -55,7 +55,7 @@ def test_list_literal_check(spark):
 
 
 def test_catalog_id_reading(spark):
-    texts = ["862", " 862 ", "862.0", "1995-10-20", "/img.jpg", None, "12.5", "\t7\n", "1e3"]
+    texts = ["862", " 862 ", "862.0", "1995-10-20", "/img.jpg", None, "12.5", "\t7\n", "1e3", "862d", "862f"]
     df = spark.createDataFrame(pd.DataFrame({"t": texts}))
     got = [r[0] for r in df.select(cat.catalog_id(F.col("t"))).collect()]
     assert got == [brute.catalog_id(t) for t in texts]
