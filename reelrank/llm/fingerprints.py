@@ -83,9 +83,10 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     cuts = ids.agg(F.percentile_approx("id", [k / n_blocks for k in range(n_blocks)], 4 * n_blocks + 100)).first()[0]
     # The least id of each block there is: at most one number per block.
     bounds = sorted(r[0] for r in ids.groupBy(_count_up_to(sorted({*cuts}), F.col("id"))).agg(F.min("id").alias("m")).select("m").collect())
-    placed = rows.withColumn("_at", _count_up_to(bounds, order) - 1)
+    # Never null, so that a join adds no filter below the shuffle and both its readers share it.
+    placed = rows.withColumn("_at", F.coalesce(_count_up_to(bounds, order) - 1, F.lit(0)))
     first = order == F.get(F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>"), F.col("_at"))
-    before = F.struct(F.pmod(F.col("_at") - 1, F.lit(len(bounds))).alias("_block"), F.lit(True).alias("visitor"))
+    before = F.struct(F.coalesce(F.pmod(F.col("_at") - 1, F.lit(len(bounds))), F.lit(0)).alias("_block"), F.lit(True).alias("visitor"))
     own = F.struct(F.col("_at").alias("_block"), F.lit(False).alias("visitor"))
     dealt = placed.select("id", "text", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("_to")).select("id", "text", "_to.*")
     # The words of a task's documents should fit in memory, which the size of the texts does not show.
