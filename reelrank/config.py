@@ -35,7 +35,6 @@ class BPRConfig:
     seed: int = 42
     pos_threshold: float = 3.5
     user_split: float = 0.9
-    auc_users: int = 200
 
 
 @dataclass(frozen=True)

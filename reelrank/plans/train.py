@@ -3,6 +3,9 @@ evaluation of the trained model."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +56,9 @@ class MFRun:
         self.model, self.history = training.fit_mf(
             self.train, self.val, filtered.select("user_id").distinct(),
             filtered.select("item_id").distinct(), self.model_dir, cfg)
-        spark.createDataFrame([(cfg.k, cfg.lr, cfg.reg, cfg.epochs, self.model.mu, fp)],
-                              "k int, lr double, reg double, epochs int, mu double, fingerprint string") \
-            .write.mode("overwrite").parquet(f"{self.model_dir}/meta")
+        settings = asdict(cfg) | {"val_ratio": inp.data_cfg.val_ratio, "split_seed": inp.data_cfg.seed}
+        write_table(spark.createDataFrame([(self.model.mu, fp, json.dumps(settings))],
+                                          "mu double, fingerprint string, configuration string"), f"{self.model_dir}/meta")
         write_table(self.val.select("user_id", "item_id", "rating"), f"{self.model_dir}/validation")
         write_table(self.model.as_table(), f"{self.model_dir}/factors")
 
@@ -114,17 +117,20 @@ class BPRRun:
         val_pos = positives.join(val_users, "user_id", "left_semi")
         fp = training.fingerprint(cfg, training.data_fingerprint(filtered), "split=users")
         self.model_dir = model_dir or shared_dir(spark, "models", f"bpr-{fp}")
-        first_val = val_users.orderBy("user_id").limit(cfg.auc_users)
         self.model, self.history = training.fit_bpr(
-            train_pos, val_pos, first_val, filtered.select("user_id").distinct(),
+            train_pos, val_pos, val_users, filtered.select("user_id").distinct(),
             filtered.select("item_id").distinct(), self.model_dir, cfg)
         self.train_pos, self.train_users = train_pos, train_users
         self.val_pos, self.val_users = val_pos, val_users
         write_table(self.model.as_table(), f"{self.model_dir}/factors")
 
+    def serving_model(self) -> FactorModel:
+        """The model with factors for the held-out users too, learnt from what they like."""
+        return training.fit_new_users(self.model, self.val_pos, f"{self.model_dir}/held_out", self.cfg)
+
 
 def bpr_training_history(spark: SparkSession, base: str) -> DataFrame:
-    """Per-epoch ranking proxy of the BPR run: over the first training users ('train') and
+    """Per-epoch ranking proxy of the BPR run: over the training users ('train') and
     the held-out users ('val'); is_best marks the epoch early stopping keeps."""
     run = BPRRun(Inputs.of(spark, base))
     return history_frame(spark, run.history, "auc_proxy", higher_is_better=True)
@@ -136,7 +142,7 @@ def recommend_top_n_bpr(spark: SparkSession, base: str) -> DataFrame:
     model's lists on the same requests."""
     from reelrank.plans import serve
     inp = Inputs.of(spark, base)
-    return serve.top_n_lists(inp, BPRRun(inp).model)
+    return serve.top_n_lists(inp, BPRRun(inp).serving_model())
 
 
 def evaluate_bpr(spark: SparkSession, base: str) -> DataFrame:
@@ -163,9 +169,5 @@ def train_bpr(spark: SparkSession, base: str) -> DataFrame:
     return BPRRun(Inputs.of(spark, base)).model.as_table().select("side", "id", "factors")
 
 
-def trained_model(inp: Inputs) -> FactorModel:
-    return MFRun(inp).model
-
-
 __all__ = ["init_factors", "bias_baseline", "sample_negatives", "train_mf", "training_history",
            "evaluate_model", "train_bpr", "bpr_training_history", "recommend_top_n_bpr", "evaluate_bpr", "POS"]

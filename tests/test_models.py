@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from reelrank.config import MFConfig
+from reelrank.config import BPRConfig, MFConfig
 from reelrank.operators import models, training
 from reelrank.operators.models import FactorModel
 
@@ -50,46 +50,46 @@ def test_blocked_top_n_equals_full_matrix(spark):
     assert np.allclose([g[3] for g in got_rows], [w[3] for w in sorted(want)])
 
 
-def test_conflict_free_batches_keep_order_and_never_repeat_a_key():
+def test_conflict_free_batches_keep_order_and_never_repeat_a_value():
     rng = np.random.default_rng(0)
-    u = rng.integers(0, 6, 200)
-    i = rng.integers(0, 9, 200)
-    batch = training.conflict_free_batches(u, i)
+    rows = np.stack([rng.integers(0, 6, 200), *rng.permuted(np.tile(np.arange(6, 15), (200, 1)), axis=1)[:, :2].T], axis=1)
+    batch = training.conflict_free_batches(*rows.T)
     for b in np.unique(batch):
-        sel = batch == b
-        assert len(set(u[sel])) == sel.sum() and len(set(i[sel])) == sel.sum()
-    for keys in (u, i):
-        for v in np.unique(keys):
-            assert np.all(np.diff(batch[keys == v]) > 0)
-
-
-def test_mf_kernel_equals_sequential_sgd():
-    cfg = MFConfig(k=3, lr=0.05, reg=0.02)
-    rng = np.random.default_rng(1)
-    uid, iid = np.array([10, 11, 12]), np.array([20, 21, 22, 23])
-    P, Q = rng.normal(0, 0.1, (3, 3)), rng.normal(0, 0.1, (4, 3))
-    bu, bi = np.zeros(3), np.zeros(4)
-    rows = pd.DataFrame({"user_id": rng.choice(uid, 30), "item_id": rng.choice(iid, 30),
-                         "rating": rng.integers(1, 11, 30) / 2.0, "h": rng.permutation(30)})
-    params = pd.DataFrame({"kind": [0] * 3 + [1] * 4, "id": np.concatenate([uid, iid]),
-                           "bias": np.concatenate([bu, bi]), "factors": list(P) + list(Q)})
-    out = training._mf_kernel(3.5, cfg)((0,), rows, params)
-
-    P2, Q2, bu2, bi2 = P.copy(), Q.copy(), bu.copy(), bi.copy()
-    for _, row in rows.sort_values("h").iterrows():
-        u, i = list(uid).index(row.user_id), list(iid).index(row.item_id)
-        e = row.rating - (3.5 + bu2[u] + bi2[i] + P2[u] @ Q2[i])
-        bu2[u] += cfg.lr * (e - cfg.reg * bu2[u])
-        bi2[i] += cfg.lr * (e - cfg.reg * bi2[i])
-        pu, qi = P2[u].copy(), Q2[i].copy()
-        P2[u] = pu + cfg.lr * (e * qi - cfg.reg * pu)
-        Q2[i] = qi + cfg.lr * (e * pu - cfg.reg * qi)
-    users = out[out["kind"] == 0].set_index("id")
-    items = out[out["kind"] == 1].set_index("id")
-    assert np.allclose(np.stack(users.loc[uid, "factors"].to_numpy()), P2)
-    assert np.allclose(np.stack(items.loc[iid, "factors"].to_numpy()), Q2)
-    assert np.allclose(users.loc[uid, "bias"].to_numpy(), bu2)
-    assert np.allclose(items.loc[iid, "bias"].to_numpy(), bi2)
+        used = rows[batch == b].ravel()
+        assert len(set(used)) == len(used)
+    for value in np.unique(rows):
+        assert np.all(np.diff(batch[(rows == value).any(axis=1)]) > 0)
+
+
+def test_mf_updates_equal_sequential_sgd():
+    cfg, rng = MFConfig(k=3, lr=0.05, reg=0.02), np.random.default_rng(1)
+    values = rng.normal(0, 0.3, (7, 4))
+    user, item, rating = rng.integers(0, 3, 60), rng.integers(3, 7, 60), rng.integers(1, 11, 60) / 2.0
+    expected = values.copy()
+    for u, i, r in zip(user, item, rating):
+        (bu, *pu), (bi, *qi) = expected[u], expected[i]
+        pu, qi = np.array(pu), np.array(qi)
+        e = r - (3.5 + bu + bi + pu @ qi)
+        expected[u] = [bu + cfg.lr * (e - cfg.reg * bu), *(pu + cfg.lr * (e * qi - cfg.reg * pu))]
+        expected[i] = [bi + cfg.lr * (e - cfg.reg * bi), *(qi + cfg.lr * (e * pu - cfg.reg * qi))]
+    training.mf_sgd(values, user, item, rating, 3.5, cfg)
+    assert np.allclose(values, expected)
+
+
+def test_pairwise_updates_equal_sequential_sgd():
+    cfg, rng = BPRConfig(k=3, lr=0.05, reg=0.02), np.random.default_rng(2)
+    values = np.concatenate([np.zeros((9, 1)), rng.normal(0, 0.3, (9, 3))], axis=1)
+    user = rng.integers(0, 4, 80)
+    liked, other = rng.permuted(np.tile(np.arange(4, 9), (80, 1)), axis=1)[:, :2].T
+    expected = values.copy()
+    for u, i, j in zip(user, liked, other):
+        pu, qi, qj = expected[u].copy(), expected[i].copy(), expected[j].copy()
+        g = 1 - 1 / (1 + np.exp(-pu @ (qi - qj)))
+        expected[u] = pu + cfg.lr * (g * (qi - qj) - cfg.reg * pu)
+        expected[i] = qi + cfg.lr * (g * expected[u] - cfg.reg * qi)
+        expected[j] = qj + cfg.lr * (-g * expected[u] - cfg.reg * qj)
+    training.bpr_sgd(values, user, liked, other, cfg)
+    assert np.allclose(values, expected) and not values[:, 0].any()
 
 
 def test_init_factors_are_normal_and_repeatable(spark):

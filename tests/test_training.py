@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from reelrank.operators import metrics, models
+from reelrank.config import BPRConfig, MFConfig
+from reelrank.operators import metrics, models, training
 from reelrank.operators.models import FactorModel
 from reelrank.operators.training import auc_proxy_value
 from reelrank.plans.inputs import Inputs
 from reelrank.plans.train import BPRRun, MFRun
+from reelrank.sources.tables import POS
 
 
 def test_mf_beats_bias_baseline_and_resumes(spark, small, scratch):
@@ -64,3 +67,27 @@ def test_evaluate_bpr_report(spark, small):
     assert set(got) == {"auc_proxy_train", "auc_proxy_validation", "coverage", "diversity"}
     assert got["auc_proxy_train"] >= 0.7
     assert all(0.0 <= v <= 1.0 for v in got.values())
+
+
+def test_a_resumed_run_gives_the_same_model_whatever_the_partitions(spark, scratch):
+    rng = np.random.default_rng(4)
+    # User 0 holds a third of the rows and is split over groups.
+    rows = [(int(rng.integers(1, 60)) if k % 3 else 0, int(rng.zipf(1.5)) % 40, float(rng.integers(1, 11)) / 2, k) for k in range(3000)]
+    ratings = spark.createDataFrame(rows, f"user_id long, item_id long, rating double, {POS} long")
+    users, items = ratings.select("user_id").distinct(), ratings.select("item_id").distinct()
+    likes = ratings.where("rating >= 3.5")
+
+    def factors(fit, folder, epochs, parts):
+        model, _ = fit(folder, epochs, parts)
+        return {(r["side"], r["id"]): (r["bias"], *r["factors"]) for r in model.as_table().collect()}
+
+    def mf(folder, epochs, parts):
+        return training.fit_mf(ratings.repartition(parts), None, users, items, folder, MFConfig(k=4, epochs=epochs))
+
+    def bpr(folder, epochs, parts):
+        return training.fit_bpr(likes.repartition(parts), None, None, users, items, folder, BPRConfig(k=4, epochs=epochs))
+
+    for name, fit in (("mf", mf), ("bpr", bpr)):
+        whole = factors(fit, f"{scratch}/{name}-whole", 2, 1)
+        factors(fit, f"{scratch}/{name}-resumed", 1, 5)
+        assert factors(fit, f"{scratch}/{name}-resumed", 2, 3) == whole
