@@ -131,9 +131,11 @@ def serve(validated: DataFrame, plain: DataFrame, hybrid: DataFrame, cold: DataF
 
 
 def request_status(validated: DataFrame, served: DataFrame) -> DataFrame:
-    """Per request: 'served', 'empty' (routed but no rows), 'unknown_user', 'cold_plain',
-    'bad_mode' or 'bad_n'."""
+    """Per request: 'served', 'empty' (routed but no rows, as for a list length below 1),
+    'unknown_user', 'cold_plain' or 'bad_mode'."""
     got = served.select("request_id").distinct().withColumn("_got", F.lit(True))
     return validated.join(got, "request_id", "left").select(
-        "request_id", "user_id", F.when(F.col("status") != "ok", F.col("status"))
+        "request_id", "user_id", F.when(~F.col("status").isin("ok", "bad_n"), F.col("status"))
+        .when(F.col("user_status") == "unknown", "unknown_user")
+        .when((F.col("mode") == "plain") & (F.col("user_status") == "cold"), "cold_plain")
         .when(F.col("_got").isNotNull(), "served").otherwise("empty").alias("status"))

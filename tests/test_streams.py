@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelrank.operators.current import finalize_current, upsert_current
+from reelrank.operators.recommend import request_status
 from reelrank.plans import prepare, streams
 from reelrank.plans.inputs import Inputs
 from reelrank.streaming import jobs
@@ -56,3 +57,22 @@ def test_daily_activity_stream_counts(spark, small, scratch):
 def test_current_ratings_stream_equals_upsert(spark, small, scratch):
     assert _rows(jobs.current_ratings_stream(spark, small, scratch)) == _rows(
         streams.upsert_current_ratings(spark, small))
+
+
+def test_replaced_files_are_read_again(spark, small, scratch):
+    for name in ("ratings", "links"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        (rows.limit(300) if name == "ratings" else rows).write.parquet(f"{scratch}/{name}.parquet")
+    before = jobs.ingest_stream(spark, scratch)[0].count()
+    assert jobs.ingest_stream(spark, scratch)[0].count() == before
+    spark.read.parquet(f"{small}/ratings.parquet").limit(900).write.mode("overwrite").parquet(f"{scratch}/ratings.parquet")
+    assert jobs.ingest_stream(spark, scratch)[0].count() > 2 * before
+
+
+def test_every_request_has_one_of_five_statuses(spark):
+    rows = [(1, 1, "plain", "warm", "ok"), (2, 1, "plain", "warm", "bad_n"), (3, 2, "plain", "cold", "bad_n"),
+            (4, 3, "hybrid", "unknown", "bad_n"), (5, 1, "other", "warm", "bad_mode"), (6, 2, "plain", "cold", "cold_plain")]
+    validated = spark.createDataFrame(rows, "request_id long, user_id long, mode string, user_status string, status string")
+    served = spark.createDataFrame([(1,)], "request_id long")
+    found = {r["request_id"]: r["status"] for r in request_status(validated, served).collect()}
+    assert found == {1: "served", 2: "empty", 3: "cold_plain", 4: "unknown_user", 5: "bad_mode", 6: "cold_plain"}
