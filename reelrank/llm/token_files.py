@@ -35,6 +35,13 @@ SEQUENCE, BATCH_SEQUENCES = 2048, 128
 _REMEMBERED_CHARS, _REMEMBERED_WORDS = 32, 400_000
 
 
+def has_single_spaces(text: str) -> bool:
+    """Whether all white space is single spaces and line ends; false too if the text has
+    characters that do not print."""
+    flat = text.replace("\n", " ")
+    return flat.isprintable() and "  " not in flat
+
+
 class Encoder:
     """Encodes texts with a byte-level ``tokenizers`` tokenizer, each different word once.
 
@@ -74,7 +81,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an array."""
-        plain = [len(t.split()) == t.count(" ") + t.count("\n") + 1 for t in texts]
+        plain = list(map(has_single_spaces, texts))
         words = [f"\n{t}".replace("\n", " \n")[1:].split(" ") if p else [] for t, p in zip(texts, plain)]
         found = [list(map(self.known.get, row)) for row in words]
         new = self._learn({w for row, ids in zip(words, found) if None in ids for w, i in zip(row, ids) if i is None})

@@ -54,6 +54,15 @@ def test_piece_counts_equal_a_greedy_tokenizer(docs, rows):
     assert token_counts.count_pieces(docs, TOKENIZER).count() == len(rows)
 
 
+def test_encoder_equals_whole_texts():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        source = file.read()
+    pick, parts = random.Random(3), ["a", "Über", "x1", "don't", "the.", ",", " ", " ", " ", "\n", "\n", "\t", "\xa0", "\x85", "\u3000", "\u200b", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 9))) for _ in range(20_000)]
+    whole = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    assert token_files.Encoder(source, np.uint32).encode(texts) == [np.array(e.ids, np.uint32).tobytes() for e in whole]
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, scratch):
     files = token_files.write_token_files(docs, f"file://{scratch}/ids", TOKENIZER)
     found = {r["doc_id"]: r for r in token_files.read_token_files(spark, files).collect()}
