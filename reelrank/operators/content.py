@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from reelrank.config import CONTENT
 from reelrank.functions.text import ENGLISH_STOP_WORDS, strip_ws, tokens
+from reelrank.operators.interactions import dense_index
 from reelrank.sources.tables import POS
 from reelrank.functions.shipping import ship_by_value
 
@@ -71,16 +72,14 @@ def nearest_items(tfidf: DataFrame, catalog_ids: DataFrame, queries: DataFrame,
     ``queries`` has ``item_id`` and ``n`` (list length) plus any key columns; the result
     has the key columns, ``rank``, ``neighbor_id`` and ``score`` (rounded half-even to 4
     decimals after ranking).  Items at similarity 0 fill a short list in ascending id
-    order: the ``n_max + 1`` lowest catalog ids are enough for that, and they are passed
-    as a literal array, so no cross join is formed.  Lists stop at catalog size - 1."""
-    spark = queries.sparkSession
-    fill_ids = [r[0] for r in catalog_ids.select("item_id").orderBy("item_id").limit(n_max + 1).collect()]
-    items = queries.select("item_id").distinct()
+    order: the lowest ``n + 1`` catalog ids are enough for that, and they are found by their
+    position in the catalog.  Lists stop at catalog size - 1."""
+    items = queries.groupBy("item_id").agg(F.max("n").alias("n"))
     qvec = tfidf.join(items, "item_id", "left_semi")
     positive = pair_similarity(qvec, tfidf)
-    fill = items.select("item_id", F.explode(F.array(*[F.lit(int(i)) for i in fill_ids] or
-                                                      [F.lit(None).cast("long")])).alias("other_id"),
-                        F.lit(0.0).alias("sim")).where(F.col("other_id").isNotNull())
+    lowest = dense_index(catalog_ids.select(F.col("item_id").alias("other_id")), ["other_id"], "at").where(F.col("at") <= n_max)
+    fill = (items.select("item_id", F.explode(F.sequence(F.lit(0), F.col("n"))).alias("at"))
+            .join(lowest, "at").select("item_id", "other_id", F.lit(0.0).alias("sim")))
     cands = (positive.unionByName(fill).groupBy("item_id", "other_id").agg(F.max("sim").alias("sim"))
              .where(F.col("item_id") != F.col("other_id")))
     ranked = cands.withColumn("rank", F.row_number().over(
@@ -98,20 +97,19 @@ def item_neighbors(tfidf: DataFrame, catalog_ids: DataFrame, n: int = 10) -> Dat
     return nearest_items(tfidf, catalog_ids, queries, n).select("item_id", "rank", "neighbor_id", "score")
 
 
-def approx_item_neighbors(tfidf: DataFrame, n: int = 10, posting_depth: int = 200) -> DataFrame:
+def approx_item_neighbors(tfidf: DataFrame, n: int = 10, overlooked: float = 0.2) -> DataFrame:
     """Approximate ``n`` nearest items of every item with a vector, by exact cosine.
 
-    Only candidate generation is approximate: an item meets the ``posting_depth`` items
-    with the highest weight in each of its terms' postings, instead of every item sharing
-    the term.  A term in d items then yields d * min(d, depth) pairs instead of d * d, which
-    bounds the cost of very common terms (genres).  Every candidate pair is rescored with
-    its exact cosine over all shared terms, so listed scores are true similarities; the
-    highest-weight postings are where strong neighbours come from, which keeps recall
-    high.  Items at similarity 0 are not listed."""
-    by_weight = Window.partitionBy("term").orderBy(F.desc("weight"), "item_id")
-    deep = (tfidf.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= posting_depth)
-            .select(F.col("item_id").alias("other_id"), "term"))
-    cands = (tfidf.select("item_id", "term").join(deep, "term")
+    An item looks for others under its heaviest terms only, leaving out light ones of a joint
+    length of at most ``overlooked``.  Those add no more than that to any cosine, so every pair
+    more alike is found in a catalog of any size, and most of the others; the terms that very
+    many items share are light and are seldom looked up.  Every pair that meets is scored over
+    all its terms, so listed scores are true similarities.  Items at similarity 0 are not
+    listed."""
+    lightest = Window.partitionBy("item_id").orderBy("weight", "term").rowsBetween(Window.unboundedPreceding, 0)
+    heavy = (tfidf.withColumn("_light", F.sum(F.col("weight") * F.col("weight")).over(lightest))
+             .where(F.col("_light") > overlooked ** 2).select("item_id", "term"))
+    cands = (heavy.join(tfidf.select(F.col("item_id").alias("other_id"), "term"), "term")
              .where(F.col("item_id") != F.col("other_id")).select("item_id", "other_id").distinct())
     a = tfidf.select("item_id", "term", F.col("weight").alias("wa"))
     b = tfidf.select(F.col("item_id").alias("other_id"), "term", F.col("weight").alias("wb"))

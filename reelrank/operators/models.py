@@ -99,7 +99,24 @@ def _empty_lists() -> pd.DataFrame:
                          "score": pd.Series(dtype="float64")})
 
 
-def _topn_block(mu: float):
+def _postings(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' terms in order, each with its item's row and its weight there."""
+    terms, weights = (np.concatenate(items[c].to_list()) for c in ("terms", "weights"))
+    rows, order = np.repeat(np.arange(len(items)), items["terms"].map(len)), np.argsort(terms, kind="stable")
+    return terms[order], rows[order], weights[order]
+
+
+def _affinities(postings: tuple[np.ndarray, np.ndarray, np.ndarray], terms: np.ndarray, weights: np.ndarray,
+                n_items: int) -> np.ndarray:
+    """Dot product of one sparse vector with every item's."""
+    listed, rows, item_weights = postings
+    first = np.searchsorted(listed, terms, "left")
+    found = np.searchsorted(listed, terms, "right") - first
+    at = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
+    return np.bincount(rows[at], item_weights[at] * np.repeat(weights, found), n_items)
+
+
+def _topn_block(mu: float, alpha: float | None):
     def kernel(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _empty_lists()
@@ -108,6 +125,7 @@ def _topn_block(mu: float):
         bi = items["bias"].to_numpy(np.float64)
         pen = items["pen"].to_numpy(np.float64)
         col_of = {iid: j for j, iid in enumerate(item_ids.tolist())}
+        postings = None if alpha is None else _postings(items)
         chunk = max(1, _CHUNK_CELLS // max(1, len(item_ids)))
         out_u, out_i, out_s = [], [], []
         for start in range(0, len(users), chunk):
@@ -116,15 +134,17 @@ def _topn_block(mu: float):
             P = np.stack(part["factors"].to_numpy())
             bu = part["bias"].to_numpy(np.float64)
             scores = (((mu + bu)[:, None] + bi[None, :]) + P @ Q.T) - pen[None, :]
+            if postings is not None:
+                for r, (terms, weights) in enumerate(zip(part["terms"], part["weights"])):
+                    scores[r] = alpha * scores[r] + (1.0 - alpha) * _affinities(postings, terms, weights, len(items))
             for r, ex in enumerate(part["excl"]):
                 if ex is not None and len(ex):
                     cols_ex = [col_of[e] for e in ex if e in col_of]
                     scores[r, cols_ex] = -np.inf
             ns = part["n"].to_numpy(np.int64)
-            thr = part["thr"].to_numpy(np.float64)
             for r in range(scores.shape[0]):
                 row = scores[r]
-                cand = np.nonzero(np.isfinite(row) & (row >= thr[r]))[0]
+                cand = np.nonzero(np.isfinite(row))[0]
                 n = int(min(ns[r], cand.size))
                 if n <= 0:
                     continue
@@ -144,16 +164,33 @@ def _topn_block(mu: float):
     return kernel
 
 
+@dataclass
+class ContentBlend:
+    """Sparse vectors to blend into scores: ``alpha`` times the model's score plus
+    ``1 - alpha`` times the dot product of ``profiles(user_id, term, weight)`` and
+    ``vectors(item_id, term, weight)``.  Without a vector the product is 0."""
+    profiles: DataFrame
+    vectors: DataFrame
+    alpha: float
+
+
+def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """Add each row's vector as the arrays ``terms`` (hashed, in order) and ``weights``."""
+    packed = vectors.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("term").alias("term"), "weight"))).alias("_v"))
+    return (rows.join(packed, key, "left")
+            .withColumn("terms", F.coalesce("_v.term", F.array().cast("array<long>")))
+            .withColumn("weights", F.coalesce("_v.weight", F.array().cast("array<double>"))).drop("_v"))
+
+
 def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None = None,
                 exclude: DataFrame | None = None, items_per_block: int = ITEMS_PER_BLOCK,
-                users_per_block: int = USERS_PER_BLOCK, items_materialised: bool = False) -> DataFrame:
-    """Best items per user by ``mu + b_u + b_i + p.q - pen``.
+                users_per_block: int = USERS_PER_BLOCK, blend: ContentBlend | None = None) -> DataFrame:
+    """Best items per user by ``mu + b_u + b_i + p.q - pen``, blended with content if asked.
 
-    ``users(user_id, n[, thr])`` asks for up to ``n`` items with score at least ``thr``;
+    ``users(user_id, n)`` asks for up to ``n`` items;
     ``items(item_id, bias, factors, pen)`` are the candidates (default: every model item,
     pen 0); ``exclude(user_id, item_id)`` pairs are never returned.  Ties go to the lower
-    item id.  Returns ``(user_id, rank, item_id, score)``.  ``items_materialised`` says the
-    caller has already checkpointed ``items`` (for several passes over the same items).
+    item id.  Returns ``(user_id, rank, item_id, score)``.
 
     Users and items are hashed into blocks.  Each user row goes to every item block and
     each item row to every user block, so a (user block, item block) pair meets in one
@@ -166,13 +203,12 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     spark = users.sparkSession
     if items is None:
         items = model.items.withColumn("pen", F.lit(0.0))
-    if "thr" not in users.columns:
-        users = users.withColumn("thr", F.lit(float("-inf")))
     # The candidate items (at most the catalog) are counted and then scored; materialising
     # them once keeps their popularity aggregate and joins from running twice.
     items = items.select("item_id", "bias", "factors", "pen")
-    if not items_materialised:
-        items = cut_lineage(items)
+    if blend is not None:
+        items = _with_vectors(items, blend.vectors, "item_id")
+    items = cut_lineage(items)
     n_items = items.count()
     n_users = users.count()
     if n_items == 0 or n_users == 0:
@@ -181,9 +217,11 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     n_ib = max(1, math.ceil(n_items / items_per_block))
     n_ub = max(math.ceil(n_users / users_per_block), min(2 * parallel, math.ceil(n_users / 256)), 1)
     ufac = model.users.select("user_id", "bias", "factors")
-    urows = users.select("user_id", "n", "thr").join(ufac, "user_id")
+    urows = users.select("user_id", "n").join(ufac, "user_id")
+    if blend is not None:
+        urows = _with_vectors(urows, blend.profiles, "user_id")
     urows = urows.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
-    irows = items.select("item_id", "bias", "factors", "pen").withColumn(
+    irows = items.withColumn(
         "ib", F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int"))
     urep = urows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"))
     if exclude is not None:
@@ -195,7 +233,7 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
         urep = urep.withColumn("excl", F.lit(None).cast("array<long>"))
     irep = irows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"))
     parts = (urep.groupBy("ub", "ib").cogroup(irep.groupBy("ub", "ib"))
-             .applyInPandas(_topn_block(float(model.mu)), "user_id long, item_id long, score double"))
+             .applyInPandas(_topn_block(float(model.mu), blend and blend.alpha), "user_id long, item_id long, score double"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     ranked = parts.withColumn("rank", F.row_number().over(w))
     return (ranked.join(users.select("user_id", "n"), "user_id").where(F.col("rank") <= F.col("n"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.config import CONTENT, RECOMMEND
 from reelrank.operators.content import nearest_items, unknown_title
-from reelrank.operators.models import FactorModel, top_n_items
-from reelrank.session import cut_lineage
+from reelrank.operators.models import ContentBlend, FactorModel, top_n_items
 
 LIST_SCHEMA = "request_id long, rank int, item_id long, title string, score double"
 
@@ -67,36 +66,12 @@ def recommend_hybrid(model: FactorModel, requests: DataFrame, popularity: DataFr
     that are in both the model and the catalog, then rank.
 
     ``profiles(user_id, term, weight)`` are the users' mean anchor vectors, so a profile's
-    dot product with an item's TF-IDF vector is the item's affinity.
-
-    Exact without scoring every pair twice: affinity lies in [0, 1], so an item whose
-    penalised score is more than (1 - alpha) / alpha below the user's n-th best penalised
-    score can never enter the blended top n.  A first pass finds that n-th best score; a
-    second pass returns only items above the bound, and affinity is computed for those
-    candidate pairs alone (candidates x their terms), never for whole user-by-catalog
-    products."""
+    dot product with an item's TF-IDF vector is the item's affinity.  Both parts are scored
+    and blended in the same blocks, which return ``n`` rows a user at most."""
     reqs = request_sizes(requests)
     users = reqs.groupBy("user_id").agg(F.max("n").alias("n"))
-    # Both passes score the same candidates, so they are materialised once here.
-    items = cut_lineage(penalised_items(model, popularity, penalty, restrict=catalog))
-    first = top_n_items(model, users, items, exclude=seen, items_materialised=True)
-    nth = (first.join(users, "user_id").where(F.col("rank") == F.col("n"))
-           .select("user_id", F.col("score").alias("_nth")))
-    margin = (1.0 - alpha) / alpha if alpha > 0 else float("inf")
-    bound = users.join(nth, "user_id", "left").select(
-        "user_id", F.lit(2 ** 31 - 1).alias("n"),
-        F.coalesce(F.col("_nth") - F.lit(margin + 1e-9), F.lit(float("-inf"))).alias("thr"))
-    cands = top_n_items(model, bound, items, exclude=seen, items_materialised=True).select(
-        "user_id", "item_id", "score")
-    affinity = (cands.select("user_id", "item_id").join(tfidf.select("item_id", "term", F.col("weight").alias("wi")),
-                                                        "item_id")
-                .join(profiles.select("user_id", "term", F.col("weight").alias("wu")), ["user_id", "term"])
-                .groupBy("user_id", "item_id").agg(F.sum(F.col("wu") * F.col("wi")).alias("affinity")))
-    blended = (cands.join(affinity, ["user_id", "item_id"], "left")
-               .select("user_id", "item_id", (F.lit(alpha) * F.col("score") + F.lit(1.0 - alpha)
-                                              * F.coalesce(F.col("affinity"), F.lit(0.0))).alias("score")))
-    ranked = blended.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")))
+    items = penalised_items(model, popularity, penalty, restrict=catalog)
+    ranked = top_n_items(model, users, items, exclude=seen, blend=ContentBlend(profiles, tfidf, alpha))
     out = (reqs.select("request_id", "user_id", F.col("n").alias("_n")).join(ranked, "user_id")
            .where(F.col("rank") <= F.col("_n")))
     return attach_titles(out, catalog).select("request_id", F.col("rank").cast("int"), "item_id", "title", "score")

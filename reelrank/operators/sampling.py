@@ -2,54 +2,37 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import uniform
 from reelrank.operators.interactions import dense_index
 from reelrank.sources.tables import POS
 
-_MISS = 1e-12
-
 
 def sample_negatives(rows: DataFrame, n_samples: int = 5, threshold: float = 3.5, seed: int = 42) -> DataFrame:
     """For each positive row (numbered ``pos_row``), ``n_samples`` draws uniform with
     replacement over the model items the user does not like.
 
-    Rejection sampling as a join: each draw gets a run of candidate positions
-    ``floor(u * n_items)`` from a seeded hash, candidates that are the user's positives are
-    removed by an anti-join, and the first surviving attempt wins, which is an exact
-    uniform draw over the non-positive items.  The run length per user is chosen from the
-    user's share of liked items so that a draw misses with probability below 1e-12;
-    missed draws get another round.  Users who like every item get no draws."""
-    spark = rows.sparkSession
+    A draw is a number ``r`` below the count of those items and stands for the one with ``r``
+    others of them before it.  Its place among all items is ``r`` plus the liked items that
+    come earlier, which one running count over the user's liked items and draws gives; so
+    every draw hits, however much of the catalog a user likes.  Users who like every item get
+    no draws."""
     items = dense_index(rows.select("item_id").distinct(), ["item_id"], "idx")
     n_items = items.count()
     positives = rows.where(F.col("rating") >= threshold)
     pos_rows = dense_index(positives.select("user_id", F.col("item_id").alias("pos_item"), POS), [POS], "pos_row")
-    liked = positives.select("user_id", "item_id").distinct()
-    share = liked.groupBy("user_id").agg((F.count(F.lit(1)) / F.lit(float(max(n_items, 1)))).alias("q"))
-    runs = share.where(F.col("q") < 1.0).select(
-        "user_id", F.greatest(F.lit(1), F.ceil(F.lit(math.log(_MISS)) / F.log(F.greatest(F.col("q"), F.lit(1e-300)))))
-        .cast("int").alias("run"))
-    draws = (pos_rows.join(runs, "user_id")
-             .select("user_id", "pos_item", "pos_row", "run",
-                     F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("draw")))
-    result = None
-    start = 0
-    pending = draws
-    for _ in range(64):
-        att = pending.select("*", F.explode(F.sequence(F.lit(0), F.col("run") - 1)).alias("_a"))
-        att = att.withColumn("_a", F.col("_a") + F.lit(start)).withColumn(
-            "_idx", F.floor(uniform(seed, "user_id", "pos_row", "draw", "_a") * F.lit(n_items)).cast("long"))
-        cand = (att.join(items.select(F.col("idx").alias("_idx"), F.col("item_id").alias("neg_item")), "_idx")
-                .join(liked.select("user_id", F.col("item_id").alias("neg_item")), ["user_id", "neg_item"], "left_anti"))
-        got = cand.groupBy("user_id", "pos_item", "pos_row", "draw").agg(F.min_by("neg_item", "_a").alias("neg_item"))
-        result = got if result is None else result.unionByName(got)
-        pending = pending.join(got.select("user_id", "pos_row", "draw"), ["user_id", "pos_row", "draw"], "left_anti")
-        if pending.isEmpty():
-            break
-        start += 1 << 20
-    return result.select("user_id", "pos_item", "pos_row", F.col("draw").cast("int"), "neg_item")
+    liked = positives.select("user_id", "item_id").distinct().join(items, "item_id")
+    free = liked.groupBy("user_id").agg((F.lit(n_items) - F.count(F.lit(1))).alias("free")).where("free > 0")
+    draws = (pos_rows.join(free, "user_id")
+             .select("user_id", "pos_item", "pos_row", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("draw"), "free")
+             .withColumn("at", F.floor(uniform(seed, "user_id", "pos_row", "draw") * F.col("free")).cast("long")).drop("free"))
+    by_item = Window.partitionBy("user_id").orderBy("idx")
+    # As many items that the user does not like come before a liked one.
+    marks = liked.select("user_id", (F.col("idx") - F.row_number().over(by_item) + 1).alias("at"))
+    line = Window.partitionBy("user_id").orderBy("at", F.col("draw").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = (draws.unionByName(marks, allowMissingColumns=True)
+              .withColumn("idx", F.col("at") + F.count(F.when(F.col("draw").isNull(), 1)).over(line))
+              .where(F.col("draw").isNotNull()))
+    return placed.join(items, "idx").select("user_id", "pos_item", "pos_row", "draw", F.col("item_id").alias("neg_item"))

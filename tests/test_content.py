@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
+from reelrank.operators import content as operators
 from reelrank.plans import content
+from reelrank.session import cut_lineage
 from tests import brute
 
 
@@ -82,3 +85,13 @@ def test_approx_neighbors_recall_and_true_scores(spark, small):
         if positive >= 10:
             recalls.append(len(set(exact) & {x[1] for x in rows}) / len(exact))
     assert recalls and sum(recalls) / len(recalls) >= 0.9
+
+
+def test_approx_neighbors_with_terms_that_most_items_share(spark):
+    pick = random.Random(5)
+    counts = [(i, term, 1) for i in range(900) for term in {"common", f"genre{i % 3}", f"set{i // 12}", *(f"w{pick.randrange(300)}" for _ in range(4))}]
+    counts = spark.createDataFrame(counts, "item_id long, term string, n long")
+    tfidf = cut_lineage(operators.build_tfidf(counts, operators.build_vocabulary(counts, 900)))
+    ids = tfidf.select("item_id").distinct()
+    exact = operators.item_neighbors(tfidf, ids).select("item_id", "neighbor_id")
+    assert exact.join(operators.approx_item_neighbors(tfidf), ["item_id", "neighbor_id"], "left_semi").count() >= 0.9 * 9000

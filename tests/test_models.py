@@ -128,3 +128,24 @@ def test_negative_draws_uniform_and_never_liked():
     assert not any((u, j) in liked for u, j in zip(tu.tolist(), tj.tolist()))
     counts = np.bincount(tj[tu == 0], minlength=n_items)[3:]
     assert counts.min() > 0.9 * counts.mean() and counts.max() < 1.1 * counts.mean()
+
+
+def test_blended_lists_equal_every_pair_scored(spark):
+    rng = np.random.default_rng(4)
+    sides = {side: [(k, float(rng.normal()), rng.normal(size=3).tolist()) for k in range(n)] for side, n in (("user", 9), ("item", 40))}
+    users, items = (spark.createDataFrame(rows, f"{side}_id long, bias double, factors array<double>") for side, rows in sides.items())
+    vectors = {side: {(k, f"t{t}"): float(rng.random()) for k in range(1, n) for t in rng.choice(12, 4, replace=False)}
+               for side, n in (("user", 9), ("item", 40))}
+    profiles, tfidf = (spark.createDataFrame([(*k, w) for k, w in vectors[side].items()], f"{side}_id long, term string, weight double")
+                       for side in ("user", "item"))
+    seen = spark.createDataFrame([(u, u) for u in range(9)], "user_id long, item_id long")
+    got = models.top_n_items(FactorModel(users, items, 0.5, 3), users.select("user_id", F.lit(5).alias("n")), exclude=seen,
+                             items_per_block=15, users_per_block=4, blend=models.ContentBlend(profiles, tfidf, 0.7))
+    lists = {(r["user_id"], r["rank"]): (r["item_id"], r["score"]) for r in got.collect()}
+    assert len(lists) == 45
+    for u, bu, p in sides["user"]:
+        scored = sorted((-(0.7 * (0.5 + bu + bi + np.dot(p, q)) + 0.3 * sum(
+            w * vectors["item"].get((i, t), 0.0) for (v, t), w in vectors["user"].items() if v == u)), i)
+            for i, bi, q in sides["item"] if i != u)
+        for rank, (score, item) in enumerate(scored[:5], 1):
+            assert lists[u, rank][0] == item and abs(lists[u, rank][1] + score) < 1e-9

@@ -49,3 +49,15 @@ def test_negatives_are_never_liked_and_complete(spark, small):
     assert neg.groupBy("user_id", "pos_row", "draw").count().where("count > 1").count() == 0
     again = sampling.sample_negatives(filtered)
     assert sorted(map(tuple, neg.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_draws_are_uniform_over_items_not_liked(spark):
+    liked = [0, 1, 5, 6, 9]
+    rows = [(1, i, 5.0 if i in liked else 2.0, (1, i)) for i in range(10)] + [(1, 5, 4.0, (2, k)) for k in range(400)]
+    rows += [(2, i, 5.0, (3, i)) for i in range(9)]
+    log = spark.createDataFrame(rows, "user_id long, item_id long, rating double, src_pos struct<a: long, b: long>")
+    drawn = sampling.sample_negatives(log).groupBy("user_id", "neg_item").count().collect()
+    counts = {(r["user_id"], r["neg_item"]): r["count"] for r in drawn}
+    assert set(counts) == {(1, i) for i in range(10) if i not in liked} | {(2, 9)}
+    assert counts[2, 9] == 45
+    assert all(abs(counts[1, i] - 405) < 90 for i in (2, 3, 4, 7, 8))
