@@ -7,8 +7,9 @@ the limit can reach.  What meets under a segment is verified by banded edit dist
 texts themselves.
 
 The first occurrence in order of id and line stays; a line with an earlier close line goes,
-with all its copies.  Lines shorter than ``min_chars`` always stay.  Null texts have no lines
-and stay null; rows that repeat an id and text are treated alike."""
+with all its copies.  Lines shorter than ``min_chars`` go only if they equal an earlier one, as a
+few edits make another line of them; blank lines, which part paragraphs, always stay.  Null texts
+have no lines and stay null; rows that repeat an id and text are treated alike."""
 
 from __future__ import annotations
 
@@ -58,11 +59,11 @@ def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
     return F.array(*_keys(line, length, max_edits, 0, True)), F.array(*sought)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(_id, _text, _pos, line)``; ``_text`` is a hash that tells texts under one id apart."""
     return (docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"),
                         F.posexplode(F.split(text_col, "\n")).alias("_pos", "line"))
-            .where(F.length("line") >= min_chars))
+            .where(F.col("line").rlike(r"\S")))
 
 
 def close_lines(first: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
@@ -88,8 +89,8 @@ def close_lines(first: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, max_edits: int, min_chars: int) -> DataFrame:
     """``(_id, _text, dropped)``: the positions of the lines to remove from each document."""
-    lines = _lines(docs, id_col, text_col, min_chars).withColumn("hash", F.xxhash64("line"))
-    stored, sought = segment_keys(F.col("line"), max_edits)
+    lines = _lines(docs, id_col, text_col).withColumn("hash", F.xxhash64("line"))
+    stored, sought = (F.when(F.length("line") >= min_chars, keys) for keys in segment_keys(F.col("line"), max_edits))
     first = written(lines.groupBy("hash").agg(
         F.min(F.struct("_id", "_pos", "_text", stored.alias("stored"), sought.alias("sought"))).alias("first")))
     close = close_lines(first, lines, max_edits).select("hash").distinct()

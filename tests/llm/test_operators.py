@@ -154,16 +154,15 @@ def test_line_dedup_equals_all_pairs(spark, limit, empty):
                 line = rng.choice([line[:at] + "x" + line[at:], line[:at] + line[at + 1:], line[:at] + "y" + line[at + 1:]])
             lines.append(line)
     rng.shuffle(lines)
-    texts = ["\n".join([*lines[k:k + 4], "short"]) for k in range(0, len(lines), 4)] + [lines[0], None, ""]
+    texts = ["\n".join([*lines[k:k + 4], "", "short", f"short{k % 3}", " "]) for k in range(0, len(lines), 4)] + [lines[0], None, ""]
     seen, expected = [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            long = len(line) >= 20
-            if not long or all(edits(line, other) > limit for other in seen):
+            near = limit if len(line) >= 20 else 0
+            if not line.strip() or all(edits(line, other) > min(near, limit if len(other) >= 20 else 0) for other in seen):
                 kept.append(line)
-            if long:
-                seen.append(line)
+            seen.append(line)
         expected.append(None if text is None else "\n".join(kept))
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, line int")
     found = line_dedup.dedup_lines(docs, max_edits=limit, min_chars=20).orderBy("doc_id").collect()
