@@ -1,13 +1,16 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source gets a target in words.  A document is taken as many whole times as the target
-holds its whole source; the rest is a sample without replacement: documents are ranked by the
-odds of a random number over the odds of their inclusion, and taken in that order until the
-target is met, so a source's words miss its target by half a document at most.
+holds its whole source; the rest is a sample without replacement.  A document's probability of
+inclusion is proportional to its size, at the rate that makes the expected words meet the target;
+those that would reach 1 are certain.  Documents are ranked by the odds of a random number over
+the odds of their inclusion, and taken in that order until the target is met, so a source's words
+miss its target by half a document at most.
 
 Random numbers are hashes of the ids, so reruns agree.  The ranking is never sorted as a
 whole: a histogram of 65,536 slices finds the slice where the target is met, and only that
-slice is put in order.  Null texts have size 0 and null sources form one source."""
+slice is put in order.  Null texts have size 0, add nothing to a target and come in whole copies
+only; null sources form one source."""
 
 from __future__ import annotations
 
@@ -21,15 +24,14 @@ from reelrank.session import cut_lineage
 _SLICES = 65_536
 
 
-def with_ranks(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int,
+def with_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int,
                preference: Column | None) -> DataFrame:
-    """Add ``_source``, ``_size``, ``_odds`` (the ranking within a source) and ``_slice``.
+    """Add ``_source``, ``_size`` and ``_luck``, the odds of a document's random number.
 
     ``preference`` (positive) multiplies the odds of inclusion of single documents."""
     u = uniform(seed, F.col(id_col))
-    odds = u / (F.lit(1.0) - u) / (F.lit(1.0) if preference is None else preference.cast("double"))
-    return (docs.withColumns({"_source": F.col(source_col), "_size": word_count(F.col(text_col)), "_odds": odds})
-            .withColumn("_slice", F.floor(F.col("_odds") / (1 + F.col("_odds")) * _SLICES).cast("int")))
+    luck = u / (F.lit(1.0) - u) / (F.lit(1.0) if preference is None else preference.cast("double"))
+    return docs.withColumns({"_source": F.col(source_col), "_size": word_count(F.col(text_col)), "_luck": luck})
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, max_ratio: float) -> DataFrame:
@@ -54,27 +56,61 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
                          .otherwise(F.col("_common") * F.col("_weight")).alias("target"))
 
 
-def mixing_plan(ranked: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5,
+def inclusion_rates(by_size: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(_source, _rate)``: a document is included with probability ``_rate`` times its size, or 1.
+
+    With the documents above a size certain, the others share the words still missing; the
+    largest size whose probability then is no more than 1 gives the rate."""
+    rising = Window.partitionBy("_source").orderBy("_size")
+    falling = Window.partitionBy("_source").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    rate = (F.col("_missing") - F.coalesce(F.sum("_words").over(falling), F.lit(0))) / F.sum(
+        F.col("_words").cast("double") * F.col("_size")).over(rising)
+    return (join_lookup(by_size.where("_size > 0"), targets.select("_source", "_missing"), "_source")
+            .withColumn("_rate", rate).where(F.col("_rate") * F.col("_size") <= 1)
+            .groupBy("_source").agg(F.max_by("_rate", "_size").alias("_rate")))
+
+
+def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5,
                 max_ratio: float = 2.0) -> DataFrame:
-    """One row per source: its size and target, the whole copies of every document, and the
-    slice of the ranking in which the words still missing are reached."""
-    slices = cut_lineage(ranked.groupBy("_source", "_slice").agg(F.sum("_size").alias("_words")))
-    sizes = slices.groupBy("_source").agg(F.sum("_words").alias("source_size"))
-    targets = (source_targets(sizes, weights, total_share, max_ratio)
-               .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
-               .withColumn("_missing", F.col("target") - F.col("_whole") * F.col("source_size")))
+    """One row per source: its size and target, the whole copies of every document, the words
+    still missing and the rate of inclusion that makes up for them."""
+    by_size = cut_lineage(sized.groupBy("_source", "_size").agg(F.sum("_size").alias("_words")))
+    sizes = by_size.groupBy("_source").agg(F.sum("_words").alias("source_size"))
+    targets = cut_lineage(
+        source_targets(sizes, weights, total_share, max_ratio)
+        .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
+        .withColumn("_missing", F.col("target") - F.col("_whole") * F.col("source_size")))
+    rates = inclusion_rates(by_size, targets).withColumnRenamed("_source", "_s")
+    return cut_lineage(targets.join(rates, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s"))
+
+
+def with_ranks(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan's columns, ``_chance`` (the probability of inclusion), ``_odds`` (the ranking
+    within a source) and ``_slice``; certain documents have slice -1, before all others."""
+    chance = F.least(F.lit(1.0), F.coalesce("_rate", F.lit(0.0)) * F.col("_size"))
+    odds = F.when(F.col("_chance") > 0, F.col("_luck") * (1 - F.col("_chance")) / F.col("_chance"))
+    # Below half a word, taking nothing is closest to the target.
+    ranked = join_lookup(sized, plan, "_source").withColumn("_chance", chance).withColumn(
+        "_odds", F.when(F.col("_missing") >= 0.5, odds))
+    return ranked.withColumn("_slice", F.when(F.col("_chance") >= 1, -1).otherwise(
+        F.floor(F.col("_odds") / (1 + F.col("_odds")) * _SLICES)).cast("int"))
+
+
+def cuts(ranked: DataFrame) -> DataFrame:
+    """``(_source, _cut_slice, _cut_before)``: the slice of the ranking in which the words still
+    missing are reached, and the words before it."""
+    slices = cut_lineage(ranked.where("_odds is not null").groupBy("_source", "_slice").agg(
+        F.sum("_size").alias("_words"), F.first("_missing").alias("_missing")))
     running = Window.partitionBy("_source").orderBy("_slice")
-    reached = (slices.withColumn("_sum", F.sum("_words").over(running))
-               .join(targets.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")))
-               .where(F.col("_sum") >= F.col("_missing"))
-               .groupBy("_source").agg(F.min(F.struct("_slice", (F.col("_sum") - F.col("_words")).alias("_before"))).alias("_cut")))
-    cut = reached.select(F.col("_source").alias("_s"), F.col("_cut._slice").alias("_cut_slice"), F.col("_cut._before").alias("_cut_before"))
-    return cut_lineage(targets.join(cut, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s"))
+    return cut_lineage(slices.withColumn("_sum", F.sum("_words").over(running)).where(F.col("_sum") >= F.col("_missing"))
+                       .groupBy("_source").agg(F.min(F.struct("_slice", (F.col("_sum") - F.col("_words")).alias("_before"))).alias("_cut"))
+                       .select("_source", F.col("_cut._slice").alias("_cut_slice"), F.col("_cut._before").alias("_cut_before")))
 
 
-def with_copies(ranked: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the plan's columns and ``copies``, how often the mix takes each document."""
-    planned = join_lookup(ranked, plan, "_source")
+def with_copies(sized: DataFrame) -> DataFrame:
+    """Add the columns of plan and ranking and ``copies``, how often the mix takes each document."""
+    ranked = with_ranks(sized, mixing_plan(sized))
+    planned = join_lookup(ranked, cuts(ranked), "_source", "left")
     at_cut = F.col("_slice") == F.col("_cut_slice")
     order = Window.partitionBy("_source").orderBy("_odds", "_size").rowsBetween(Window.unboundedPreceding, -1)
     taken_before = F.col("_cut_before") + F.coalesce(F.sum("_size").over(order), F.lit(0))
@@ -87,18 +123,18 @@ def with_copies(ranked: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                seed: int = 17, preference: Column | None = None) -> DataFrame:
     """``(id, size, source_size, target, taken, copies)`` of every document."""
-    ranked = with_ranks(docs, id_col, text_col, source_col, seed, preference)
-    ranked = cut_lineage(ranked.select(F.col(id_col), "_source", "_size", "_odds", "_slice"))
-    return with_copies(ranked, mixing_plan(ranked)).select(
+    sized = with_sizes(docs, id_col, text_col, source_col, seed, preference)
+    return with_copies(cut_lineage(sized.select(id_col, "_source", "_size", "_luck"))).select(
         id_col, F.col("_size").alias("size"), "source_size", "target",
         (F.col("copies") * F.col("_size")).alias("taken"), "copies")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, preference: Column | None = None) -> DataFrame:
     """The mix itself: each document as often as it is taken, columns as they were."""
     packed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_id"),
-                         F.col(text_col).alias("_text"), F.col(source_col).alias("_from"))
-    ranked = with_ranks(packed, "_id", "_text", "_from", seed, None).drop("_id", "_text", "_from")
-    return (with_copies(ranked, mixing_plan(ranked)).where("copies > 0")
+                         F.col(text_col).alias("_text"), F.col(source_col).alias("_from"),
+                         (F.lit(1.0) if preference is None else preference).alias("_preference"))
+    sized = with_sizes(packed, "_id", "_text", "_from", seed, F.col("_preference")).select("_doc", "_source", "_size", "_luck")
+    return (with_copies(sized).where("copies > 0")
             .select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select("_doc.*"))

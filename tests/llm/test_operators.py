@@ -122,6 +122,19 @@ def test_mix_meets_targets(docs, rows, empty):
     assert mixing.mix(docs).count() == found["copies"].sum() and mixing.mix(empty).columns == empty.columns
 
 
+def test_mix_prefers_documents_by_size(spark):
+    sizes = [2000] + [10, 40] * 400
+    docs = spark.createDataFrame([(k, "w " * n, "a", 0) for k, n in enumerate(sizes)], KIND)
+    found = mixing.mix_report(docs).toPandas().assign(more=lambda d: d["copies"] - 1)
+    # Half of the 22,000 words are missing after one whole copy; the largest document is certain.
+    rate = (11_000 - 2000) / sum(n * n for n in sizes[1:])
+    assert found.loc[found["size"] == 2000, "more"].tolist() == [1]
+    for n in (10, 40):
+        assert found.loc[found["size"] == n, "more"].mean() == pytest.approx(rate * n, abs=0.08)
+    taken = mixing.mix(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    assert taken.to_dict() == found.set_index("doc_id")["copies"].to_dict()
+
+
 def test_packing_keeps_every_word_and_no_conflict(docs, rows, empty):
     found = packing.pack(docs, capacity=512, per_source=1).toPandas()
     words = {k: len((t or "").encode().split()) for k, t, *_ in rows}
