@@ -68,7 +68,7 @@ def pack_group(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
          length: Column | None = None, cluster: Column | None = None, capacity: int = 2048,
-         per_source: int = 16, group_docs: int = 8192) -> DataFrame:
+         per_source: int = 2, group_docs: int = 8192) -> DataFrame:
     """``(id, piece, from_word, length, bin_group, bin, offset)``: one row per piece of a document.
 
     ``length`` defaults to the number of words and ``cluster`` to equal texts."""

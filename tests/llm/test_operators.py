@@ -147,6 +147,11 @@ def test_packing_keeps_every_word_and_no_conflict(docs, rows, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_packing_spreads_a_source(spark):
+    docs = spark.createDataFrame([(k, made_up(k, 300), "same", 0) for k in range(100, 130)], KIND)
+    assert packing.pack(docs).groupBy("bin").count().toPandas()["count"].max() <= 2
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
