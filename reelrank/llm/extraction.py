@@ -35,28 +35,64 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q s samp small span strike strong sub sup time tt u var wbr html".split())
 _VOID = frozenset("hr input embed source track col base area param".split())
 _CLOSED_BY_NEXT = frozenset("p li td th tr dt dd option".split())
-#: Elements, and words in class, id or role names, that mark what is no part of an article.
-_ASIDE_TAGS = frozenset("nav header footer aside form head menu button select dialog figcaption".split())
+#: Elements, and class, id or role names, that mark what is no part of an article.
+_ASIDE_TAGS = frozenset("nav header footer aside form head menu button select dialog".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer form header login masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: What may follow in such a name, as in ``comment-list``; ``no-sidebar`` or ``related-work`` is no such name.
+_ASIDE_ENDS = _ASIDE_NAMES | frozenset("area bar block box button buttons container inner items links list posts section slot wrap wrapper".split())
 _ARTICLE_NAMES = ("article", "main")
+_NEVER_ASIDE = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+
+
+def _is_aside(name: str) -> bool:
+    """Whether a whole name, such as ``ad-2`` or ``site-footer``, says that it is no article."""
+    words = re.findall(r"[a-z]+", name.removeprefix("site-").removeprefix("page-"))
+    return bool(words) and words[0] in _ASIDE_NAMES and _ASIDE_ENDS.issuperset(words)
 
 
 def _label(tag: str, attributes: str) -> str:
     """The tag, and ``!`` if its names mark something beside the article."""
+    if tag in _NEVER_ASIDE:
+        return tag
     if tag in _ASIDE_TAGS:
         return tag + "!"
     for names in _NAMES.findall(attributes) if attributes else ():
-        if not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
+        if any(map(_is_aside, names.lower().split())):
             return tag + "!"
     return tag
 
 
-def read_page(page: str) -> Iterator[tuple[str, str]]:
-    """``("open", label)``, ``("close", label)`` and ``("text", raw)`` of a page, with elements
-    that were left open closed.  Inline elements and white space between tags are left out."""
+def read_page(page: str) -> list[tuple[str, str]]:
+    """``("open", label)``, ``("close", label)`` and ``("text", raw)`` of a page.
+
+    If all its article elements are inside others marked as beside the article, as in a form
+    around the whole page, those around the first are not marked."""
+    parts, around, holders = list(_read_parts(page)), [], None
+    for k, (kind, label) in enumerate(parts):
+        if kind == "open":
+            if label in _ARTICLE_NAMES:
+                marked = [at for at in around if parts[at][1].endswith("!")]
+                if not marked:
+                    return parts
+                holders = holders or marked
+            around.append(k)
+        elif kind == "close":
+            around.pop()
+    for at in holders or ():
+        depth, end = 1, at
+        while depth:
+            end += 1
+            depth += {"open": 1, "close": -1}.get(parts[end][0], 0)
+        parts[at], parts[end] = (("open", parts[at][1][:-1]), ("close", parts[at][1][:-1]))
+    return parts
+
+
+def _read_parts(page: str) -> Iterator[tuple[str, str]]:
+    """The parts of a page as they stand, with elements that were left open closed.  Inline
+    elements and white space between tags are left out."""
     at, stack = 0, []
     for token in _TOKEN.finditer(page):
         if token.start() > at:

@@ -224,6 +224,16 @@ def test_articles_without_page_furniture(spark):
     assert [found[k]["text"] for k in (3, 4, 5)] == ["", "", "Only"]
 
 
+def test_articles_survive_names_that_mention_asides():
+    page = ("<body class='has-sidebar'><div class='no-sidebar'><h2 id='related-work'>Related</h2><section id='social-history'><p>Past</p></section>"
+            "<figure><figcaption>Caption</figcaption></figure><div class='ad-2'>Buy</div><ul class='comment-list'><li>Reader</li></ul></div></body>")
+    assert extraction.article_text(page, "") == "Related\nPast\nCaption"
+    form = "<form id=page><nav>Menu</nav><article><p>Text</p></article></form>"
+    assert extraction.article_text(form, extraction.article_path(extraction.page_expression(form))) == "Text"
+    teaser = "<article>Text</article><aside><article>Other</article></aside>"
+    assert extraction.article_text(teaser, "article") == "Text"
+
+
 def test_toxicity_learns_words_and_gradients_are_right(spark):
     rows = [(k, made_up(k, 80) + (" mubad" if k % 3 == 0 else "") + " " + made_up(k + 1000, 40), k % 3 == 0) for k in range(300)] + [(300, None, None), (301, "", None)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
