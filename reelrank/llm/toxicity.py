@@ -7,7 +7,8 @@ states by attention.  A text's score follows from its highest window.
 
 The network is trained in numpy on a bounded sample of labelled texts; labels mark texts, not
 windows, so a toxic text is first represented by the window with the strongest words, then by
-the one that the network finds.  Null and empty texts have one empty window.  Without labels of
+the one that the network finds.  Words of 64 bytes or more, as in scripts without spaces, are read
+as overlapping pieces that take the place of words.  Null and empty texts have one empty window.  Without labels of
 both kinds every score is 0."""
 
 from __future__ import annotations
@@ -28,9 +29,22 @@ ship_by_value(__name__)
 WINDOW, STEP, HIDDEN, INPUTS = 32, 16, 8, 4
 _GRAMS, _REMEMBERED_WORDS, _MARKS = (4, 5, 6), 300_000, b".,;:!?\"'()[]*%$&#|"
 
+#: Pieces of a long word overlap by all but one byte of the longest sequence, so none is cut.
+_LONG, _PIECE, _INNER = 64, 32, b"\0"
+_PIECE_STEP = _PIECE - max(_GRAMS) + 1
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """Lower-case words, long ones in pieces; a mark tells pieces from inside a word."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) < _LONG:
+        return words
+    return [piece for w in words for piece in ([w] if len(w) < _LONG else [
+        (_INNER if at else b"") + w[at:at + _PIECE] for at in range(0, len(w) - max(_GRAMS) + 1, _PIECE_STEP)])]
+
 
 def _grams(word: bytes) -> set[bytes]:
-    marked = b"^" + word
+    marked = word[1:] if word.startswith(_INNER) else b"^" + word
     return {marked[i:i + n] for n in _GRAMS for i in range(len(marked) - n + 1)}
 
 
@@ -46,7 +60,7 @@ def evidence(texts: list[bytes], labels: list[int], parts: Callable[[bytes], set
 
 
 def _bare(text: bytes) -> set[bytes]:
-    return {w.strip(_MARKS) for w in text.lower().split()}
+    return {w.strip(_MARKS) for w in split_words(text)}
 
 
 class Words(dict):
@@ -62,7 +76,7 @@ class Words(dict):
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         bare = word.strip(_MARKS)
-        found = [self.grams[g] for g in _grams(bare) if g in self.grams] if len(bare) < 64 else []
+        found = [self.grams[g] for g in _grams(bare) if g in self.grams]
         self.table[row] = self.words.get(bare, 0.0), max(found, default=0.0), sum(found) / (len(bare) + 1), 1.0
         self[word] = row
         return row
@@ -71,7 +85,7 @@ class Words(dict):
         """Rows of every window's words, and the text that each window is from."""
         if len(self) > _REMEMBERED_WORDS:
             self.clear()
-        words = [t.lower().split() for t in texts]
+        words = [split_words(t) for t in texts]
         n = np.array(list(map(len, words)))
         rows = np.fromiter((r for w in words for r in map(self.__getitem__, w)), np.int64, n.sum())
         count = np.maximum(1, -(-(n - STEP) // STEP))
@@ -177,7 +191,7 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 4) -> dict | None
     label = np.array(labels, np.float32)
     if not 0 < label.sum() < len(label):
         return None
-    grams = evidence(texts, labels, lambda t: {g for w in _bare(t) if len(w) < 64 for g in _grams(w)})
+    grams = evidence(texts, labels, lambda t: {g for w in _bare(t) for g in _grams(w)})
     words, network = Words(evidence(texts, labels, _bare), grams), Network()
     rows, text = words.windows(texts)
     strength = words.table[rows].sum((1, 2))

@@ -234,6 +234,17 @@ def test_articles_survive_names_that_mention_asides():
     assert extraction.article_text(teaser, "article") == "Text"
 
 
+def test_toxicity_reads_words_of_any_length():
+    texts = [made_up(k, 80).replace(" ", "").encode() for k in range(300)]
+    texts = [t[:100 + k] + b"zubad" + t[100 + k:] if k % 3 == 0 else t for k, t in enumerate(texts)]
+    labels = [int(k % 3 == 0) for k in range(300)]
+    model = toxicity.train(texts[:200], labels[:200])
+    words, network = toxicity.Words(model["words"], model["grams"]), toxicity.Network()
+    network.weights = model["weights"]
+    found = toxicity.highest(words, network, texts[200:])[0] >= model["threshold"]
+    assert np.mean(found == np.array(labels[200:], bool)) > 0.9
+
+
 def test_toxicity_learns_words_and_gradients_are_right(spark):
     rows = [(k, made_up(k, 80) + (" mubad" if k % 3 == 0 else "") + " " + made_up(k + 1000, 40), k % 3 == 0) for k in range(300)] + [(300, None, None), (301, "", None)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
