@@ -6,9 +6,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.llm import extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
-from reelrank.session import shared_dir
+from reelrank.llm.common import word_count
+from reelrank.session import cut_lineage, shared_dir
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -21,8 +23,14 @@ def _tokenizer(path: str | None) -> str:
 
 
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Place every document, in pieces of up to 2,048 words, in training sequences."""
-    return packing.pack(_documents(spark, base))
+    """Place every document, in pieces of up to 2,048 words, in training sequences, near
+    duplicates in different ones."""
+    docs = _documents(spark, base)
+    groups = (simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.min(F.coalesce("component_id", F.xxhash64("fingerprint"))).alias("near_group")))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
+    grouped = cut_lineage(sizes.join(groups, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id"))
+    return packing.pack(grouped, length=F.col("n_words"), cluster=F.col("near_group"))
 
 
 def count_document_pieces(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

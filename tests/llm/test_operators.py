@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer, models
 from pyspark.sql import functions as F
 
-from reelrank.llm import extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
+from reelrank.llm import extraction, fingerprints, jobs, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 KIND = "doc_id long, text string, source string, hash int"
@@ -152,6 +152,13 @@ def test_packing_spreads_a_source(spark):
     assert packing.pack(docs).groupBy("bin").count().toPandas()["count"].max() <= 2
 
 
+def test_packing_parts_near_copies(spark, scratch):
+    text = made_up(5, 900)
+    rows = [(0, text, "a", 0), (1, text.rsplit(" ", 1)[0] + " end", "b", 0)]
+    spark.createDataFrame(rows, KIND).write.parquet(f"{scratch}/documents.parquet")
+    assert jobs.pack_documents(spark, scratch).select("bin").distinct().count() == 2
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
