@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
+from reelrank.llm import alignment, extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 from reelrank.llm.common import word_count
 from reelrank.session import cut_lineage, shared_dir
 
@@ -17,9 +17,9 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
-def _tokenizer(path: str | None) -> str:
-    """A byte-level tokenizer file: ``path``, or the one in the folder TOKENIZER_DIR names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(path: str | None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file: ``path``, or ``name`` in the folder TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -79,3 +79,10 @@ def page_articles(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document, learned from the label table."""
     return toxicity.score_texts(_documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def document_token_alignment(spark: SparkSession, base: str, byte_tokenizer: str | None = None,
+                             piece_tokenizer: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer lie over each other in every document."""
+    with open(_tokenizer(byte_tokenizer), encoding="utf-8") as bytes_, open(_tokenizer(piece_tokenizer, "piece_bpe_32k.model"), "rb") as pieces:
+        return alignment.align_tokens(_documents(spark, base), bytes_.read(), pieces.read())
