@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,84 +33,125 @@ ship_by_value(__name__)
 
 #: Ends in a piece, and in a block of pieces that is merged at a time.
 PIECE, BLOCK = 64, 1 << 20
-#: Words remembered with their ids in a worker: those met since half as many were new, and before.
-_REMEMBERED_WORDS, _REMEMBERED_CHARS = 500_000, 48
+#: Words remembered with their ids in a worker, before the less frequent half goes.
+_REMEMBERED_WORDS = 600_000
+#: What byte-level tokenizers merge within: contractions, letters, digits, marks, white space.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pairs that every task gets; rarer ones are joined.
 FREQUENT_PAIRS = 1 << 20
 
 
+class Ragged:
+    """Lists of numbers of different lengths in a row."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def take(self, at: np.ndarray) -> Ragged:
+        sizes = self.sizes[at]
+        shifts = self.starts[at] - (np.cumsum(sizes) - sizes)
+        return Ragged(self.values[np.repeat(shifts, sizes) + np.arange(sizes.sum())], sizes)
+
+    def packed(self, kind: str) -> list[bytes]:
+        """Each list as the bytes of an array."""
+        stream, width = self.values.astype(kind).tobytes(), np.dtype(kind).itemsize
+        return [stream[at * width:(at + n) * width] for at, n in zip(self.starts.tolist(), self.sizes.tolist())]
+
+    def __add__(self, other: Ragged) -> Ragged:
+        return Ragged(np.concatenate([self.values, other.values]), np.concatenate([self.sizes, other.sizes]))
+
+
+def _words(ids: np.ndarray, starts_word: np.ndarray, drop_first: np.ndarray) -> Ragged:
+    """Cut the ids of words in a row before each space; ``drop_first`` leaves out a word's space."""
+    at = np.flatnonzero(starts_word[ids])
+    sizes = np.diff(np.append(at, len(ids)))
+    keep = np.ones(len(ids), bool)
+    keep[at[drop_first]] = False
+    return Ragged(ids[keep], sizes - drop_first)
+
+
 class PairEncoder:
-    """Ids of a text by a byte-level ``tokenizers`` file (which gets a space before the text) and
-    by a ``sentencepiece`` model (which adds it itself), each different word encoded once.
+    """Ids of texts by a byte-level ``tokenizers`` file (which gets a space before the text) and by
+    a ``sentencepiece`` model (which adds it itself), each different word encoded once.
 
     Neither joins characters over a single space or line end, so a text's ids are those of its
-    words in a row; a text with other white space is encoded as a whole."""
+    words in a row; a text with other white space is encoded as a whole.  The byte-level file must
+    number its merges in order: ``tiktoken`` then gives the same ids in a fifth of the time."""
 
-    def __init__(self, byte_json: str, piece_model: bytes):
+    def __init__(self, byte_json: str, piece_model: bytes, remembered: int = _REMEMBERED_WORDS):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.bytes, self.pieces = Tokenizer.from_str(byte_json), SentencePieceProcessor(model_proto=piece_model)
-        self.bytes.encode_special_tokens = True
-        self.model, self.characters = self.bytes.model, dict(enumerate(byte_characters()))
-        self.spellings = byte_spellings(self.bytes), piece_spellings(self.pieces)
-        self.kinds = [id_kind(len(s)) for s in self.spellings]
-        self.new, self.old = {}, {}
-
-    def _by_bytes(self, unit: str) -> list[int]:
-        """Ids of a word after a space, or of a line end and the word after it."""
-        word = unit.removeprefix("\n")
-        stem = word.rstrip(".,;:!?")
-        if not stem.isalpha():
-            return self.bytes.encode(unit if unit[:1] == "\n" else f" {unit}", add_special_tokens=False).ids
-        # Letters are one unit to the tokenizer and the marks after them the next: its model takes them directly.
-        parts = ["\n", stem] if word != unit else [f" {stem}"]
-        spelled = [p.encode().decode("latin-1").translate(self.characters) for p in (*parts, word[len(stem):]) if p]
-        return [piece.id for part in spelled for piece in self.model.tokenize(part)]
-
-    def _packed(self, text: str, a: list[int], b: list[int]) -> tuple[bytes, bytes] | None:
-        """Both id lists as bytes; None if either doesn't spell the text."""
-        spelled = text.encode()
-        if any(b"".join(map(s.__getitem__, ids)) != spelled for s, ids in zip(self.spellings, (a, b))):
-            return None
-        return array(self.kinds[0], a).tobytes(), array(self.kinds[1], b).tobytes()
-
-    def _learn(self, units: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        found = {}
-        for unit, b in zip(units, self.pieces.encode(units, num_threads=1)):
-            if unit[:1] == "\n":
-                found[unit] = self._packed(unit, self._by_bytes(unit), b[1:])
-            else:
-                found[unit] = self._packed(f" {unit}", self._by_bytes(unit), b or [self.pieces.piece_to_id("▁")])
-        return found
-
-    def _lookup(self, units: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """Ids of words not met lately.  When enough are new, those met before them are dropped:
-        frequent words come back from the older half and stay."""
-        wanted = dict.fromkeys(units)
-        found = {u: self.old[u] for u in wanted if u in self.old}
-        found |= self._learn([u for u in wanted if u not in found])
-        if len(self.new) > _REMEMBERED_WORDS // 2:
-            self.old, self.new = self.new, {}
-        self.new.update((u, ids) for u, ids in found.items() if ids and len(u) <= _REMEMBERED_CHARS)
-        return found
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """The ids of a text by either tokenizer, as the bytes of arrays; none if they can't be aligned."""
-        if not text:
-            return b"", b""
-        if not has_single_spaces(f" {text}"):
-            a = self.bytes.encode(f" {text}", add_special_tokens=False).ids
-            return self._packed(f" {text}", a, self.pieces.encode([text], num_threads=1)[0]) or (b"", b"")
-        units = text.replace("\n", " \n").split(" ")
-        ids = list(map(self.new.get, units))
-        if None in ids:
-            found = self._lookup([u for u, i in zip(units, ids) if i is None])
-            ids = [found[u] if i is None else i for u, i in zip(units, ids)]
-            if None in ids:
-                return b"", b""
-        a, b = zip(*ids)
-        return b"".join(a), b"".join(b)
+        file, self.pieces = Tokenizer.from_str(byte_json), SentencePieceProcessor(model_proto=piece_model)
+        self.spellings = byte_spellings(file), piece_spellings(self.pieces)
+        special = file.get_added_tokens_decoder()
+        self.bytes = Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                              mergeable_ranks={s: i for i, s in enumerate(self.spellings[0]) if i not in special})
+        self.starts_word = [np.array([s[:1] == b" " for s in side]) for side in self.spellings]
+        self.remembered, self.ids, self.uses = remembered, self._encode_each(["", "\n"]), np.zeros(2, np.int64)
+        self.index = defaultdict(count(2).__next__, {"": 0, "\n": 1})
+
+    def _spell(self, ids: tuple[list[int], list[int]], text: str) -> bool:
+        """Whether both id lists spell the text."""
+        return all(b"".join(map(s.__getitem__, side)) == text.encode() for s, side in zip(self.spellings, ids))
+
+    def _encode_each(self, texts: list[str], words: bool = True) -> list[Ragged]:
+        """Ids of single words (a line end before one stands for its space) or whole texts; -1 for
+        those that don't come back as they were."""
+        found = []
+        for text in texts:
+            line = words and text[:1] == "\n"
+            ids = (self.bytes.encode_ordinary(text if line else f" {text}"),
+                   self.pieces.encode(text)[line:] or [self.pieces.piece_to_id("▁")])
+            found.append(ids if self._spell(ids, text if line else f" {text}") else ([-1], [-1]))
+        return [Ragged(np.array([i for ids in side for i in ids], np.int32), np.array(list(map(len, side)), np.int64))
+                for side in (zip(*found) if found else ([], []))]
+
+    def _encode_words(self, units: list[str]) -> list[Ragged]:
+        """Ids of different words, encoded as one text."""
+        text = " ".join(units)
+        ids = self.bytes.encode_ordinary(f" {text}"), self.pieces.encode(text)
+        if not units or not self._spell(ids, f" {text}"):
+            return self._encode_each(units)
+        lines = np.array([u[0] == "\n" for u in units])
+        return [_words(np.array(side, np.int32), starts, lines) for side, starts in zip(ids, self.starts_word)]
+
+    def _forget(self) -> None:
+        """Keep the words used most often, at most half as many as may be remembered."""
+        rank = np.argsort(np.argsort(-self.uses, kind="stable"))
+        rank[:2] = 0
+        keep = rank < self.remembered // 2
+        self.ids = [side.take(np.flatnonzero(keep)) for side in self.ids]
+        words = list(compress(self.index, keep.tolist()))
+        self.index = defaultdict(count(len(words)).__next__, zip(words, range(len(words))))
+        self.uses = self.uses[keep]
+
+    def encode(self, texts: list[str | None]) -> list[Ragged]:
+        """The ids of each text by either tokenizer; none if it can't be aligned."""
+        if len(self.index) > self.remembered:
+            self._forget()
+        plain = [not t or (has_single_spaces(f" {t}") and "▁" not in t) for t in texts]
+        before = len(self.index)
+        found = [list(map(self.index.__getitem__, t.replace("\n", " \n").split(" "))) if t and p else [] for t, p in zip(texts, plain)]
+        new = list(islice(reversed(self.index), len(self.index) - before))[::-1]
+        self.ids = [old + side for old, side in zip(self.ids, self._encode_words(new))]
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        # Whole texts are numbered behind the words and not remembered.
+        whole = [t for t, p in zip(texts, plain) if not p]
+        at = count(len(self.index))
+        found = [ids if p else [next(at)] for ids, p in zip(found, plain)]
+        units, sizes = np.fromiter(chain.from_iterable(found), np.int64), np.array(list(map(len, found)), np.int64)
+        self.uses += np.bincount(units, minlength=len(self.uses))[:len(self.uses)]
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        sides = [(side + more if whole else side).take(units) for side, more in zip(self.ids, self._encode_each(whole, words=False))]
+        wrong = np.bincount(np.repeat(text_of, sides[0].sizes)[sides[0].values < 0], minlength=len(texts)) > 0
+        out = []
+        for side in sides:
+            of = np.repeat(text_of, side.sizes)
+            out.append(Ragged(side.values[~wrong[of]], np.where(wrong, 0, np.bincount(of, minlength=len(texts)))))
+        return out
 
 
 def byte_spellings(tokenizer) -> list[bytes]:
@@ -191,26 +234,31 @@ class Aligner:
             yield a_ids[i].astype(np.int64) << 32 | b_ids[j]
 
 
-def _marked_ids(n_a: int, n_b: int) -> list[bytes]:
-    """Every id in decimals with the mark after it: within its group, and at the end of one."""
-    return [f"{i}{mark}".encode() for n, marks in ((n_a, ",|"), (n_b, ",;")) for i in range(n) for mark in marks]
+def marked_ids(n_a: int, n_b: int) -> pa.Array:
+    """Every id of a, then of b, in decimals with the mark after it: within its group, and at its end."""
+    return pa.array([f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for i in range(n) for mark in marks], pa.large_string())
 
 
-def _groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, words: list[bytes]) -> bytes:
-    """``a1,a2|b1;a3|b2,b3`` for one text; ``a_last`` and ``b_last`` mark the last token of a group.
-    ``words`` are those of :func:`_marked_ids`; ids of b come shifted past those of a."""
+def _group_digests(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, sizes: np.ndarray, marked: pa.Array,
+                   b_first: int) -> list[str]:
+    """SHA-256 of ``a1,a2|b1;a3|b2,b3`` for texts of ``sizes`` tokens; ``a_last`` and ``b_last`` mark
+    the last token of a group, and ids of b begin at ``b_first`` in ``marked``."""
     a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
     codes = np.empty(len(a_ids) + len(b_ids), np.int64)
     # A group's b tokens follow all its a tokens, which follow the b tokens of the groups before.
     b_before, a_through = np.append(0, np.flatnonzero(b_last) + 1), np.flatnonzero(a_last) + 1
-    codes[np.arange(len(a_ids)) + b_before[a_group]] = a_ids * 2 + a_last
-    codes[np.arange(len(b_ids)) + a_through[b_group]] = b_ids * 2 + b_last
-    return b"".join(map(words.__getitem__, codes.tolist()))[:-1]
+    codes[np.arange(len(a_ids)) + b_before[a_group]] = a_ids * np.int64(2) + a_last
+    codes[np.arange(len(b_ids)) + a_through[b_group]] = (b_ids + np.int64(b_first)) * 2 + b_last
+    text = marked.take(pa.array(codes))
+    ends, stream = np.frombuffer(text.buffers()[1], np.int64), memoryview(text.buffers()[2] or b"")
+    stops = ends[np.append(0, np.cumsum(sizes))].tolist()
+    return [hashlib.sha256(stream[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(stops, stops[1:])]
 
 
-def _merged_counts(parts: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate(parts), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
+def _counts(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys and how often each occurs, or the sum of ``n`` over it."""
+    at, found = pd.factorize(keys)
+    return found, np.bincount(at, n, len(found)).astype(np.int64)
 
 
 def encode_both(docs: DataFrame, byte_json: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,11 +269,12 @@ def encode_both(docs: DataFrame, byte_json: str, piece_model: bytes, id_col: str
         if "encoder" not in shared.value:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = PairEncoder(*shared.value["files"])
+        kinds = [id_kind(len(side)) for side in shared.value["encoder"].spellings]
         for frame in batches:
             for at in range(0, len(frame), 512):
                 part = frame.iloc[at:at + 512]
-                a, b = zip(*map(shared.value["encoder"].encode, part["text"]))
-                yield pd.DataFrame({"row": part["row"], "id": part["id"], "a": a, "b": b})
+                a, b = shared.value["encoder"].encode(part["text"].tolist())
+                yield pd.DataFrame({"row": part["row"], "id": part["id"], "a": a.packed(kinds[0]), "b": b.packed(kinds[1])})
 
     # Ids travel as text: pandas would turn those of a batch with a null into floating point.
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").cast("string").alias("id"),
@@ -243,16 +292,14 @@ def count_pairs(encoded: DataFrame, spellings: tuple[list[bytes], list[bytes]])
         for frame in batches:
             for at in range(0, len(frame), 512):
                 for pairs in aligner.pairs(frame["a"].iloc[at:at + 512], frame["b"].iloc[at:at + 512]):
-                    found, n = np.unique(pairs, return_counts=True)
+                    found, n = _counts(pairs)
                     keys, counts = [*keys, found], [*counts, n]
                     if sum(map(len, keys[1:])) > max(BLOCK, len(keys[0])):
-                        merged, n = _merged_counts(keys, counts)
-                        keys, counts = [merged], [n]
+                        keys, counts = ([x] for x in _counts(np.concatenate(keys), np.concatenate(counts)))
                     if len(keys[0]) > 4 * BLOCK:
                         yield pd.DataFrame({"pair": keys.pop(0), "n": counts.pop(0)})
         if keys:
-            merged, n = _merged_counts(keys, counts)
-            yield pd.DataFrame({"pair": merged, "n": n})
+            yield pd.DataFrame(dict(zip(("pair", "n"), _counts(np.concatenate(keys), np.concatenate(counts)))))
 
     totals = written(encoded.select("a", "b").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     piece = F.col("pair").bitwiseAND(0xFFFFFFFF)
@@ -299,10 +346,10 @@ def align_tokens(docs: DataFrame, byte_json: str, piece_model: bytes, id_col: st
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spellings, (known, known_n, known_best) = shared.value
         aligner = Aligner(spellings)
-        words = _marked_ids(*map(len, spellings))
+        marked, frequent = marked_ids(*map(len, spellings)), (pd.Index(known), np.append(known_n, 0), np.append(known_best, False))
         for frame in batches:
             for at in range(0, len(frame), 512):
-                yield _aligned(frame.iloc[at:at + 512], aligner, words, known, known_n, known_best)
+                yield _aligned(frame.iloc[at:at + 512], aligner, marked, *frequent)
 
     aligned = written(encoded.mapInPandas(align, "row long, id string, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                                                  "count_sum long, groups_sha256 string, rare array<long>"))
@@ -315,7 +362,7 @@ def align_tokens(docs: DataFrame, byte_json: str, piece_model: bytes, id_col: st
         (F.col("count_sum") + F.coalesce("_sum", F.lit(0))).alias("count_sum"), "groups_sha256")
 
 
-def _aligned(frame: pd.DataFrame, aligner: Aligner, words: list[bytes], known: np.ndarray, known_n: np.ndarray,
+def _aligned(frame: pd.DataFrame, aligner: Aligner, marked: pa.Array, known: pd.Index, known_n: np.ndarray,
              known_best: np.ndarray) -> pd.DataFrame:
     """The result of some texts, with the links whose pairs are not in ``known`` left open."""
     a_ids, b_ids, a_ends, b_ends = aligner.tokens(frame["a"], frame["b"])
@@ -325,26 +372,20 @@ def _aligned(frame: pd.DataFrame, aligner: Aligner, words: list[bytes], known: n
     n_links, n_best, sums, rare = np.zeros(rows, np.int64), np.zeros(rows, np.int64), np.zeros(rows, np.int64), []
     for i, j, common in merge_path(a_ends, b_ends):
         a_last[i[common]] = b_last[j[common]] = True
-        found, back = np.unique(a_ids[i].astype(np.int64) << 32 | b_ids[j], return_inverse=True)
-        at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-        hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-        counts, best = (np.where(hit, x[at], 0) if len(known) else np.zeros(len(found), np.int64) for x in (known_n, known_best))
-        texts = text_of[i]
-        n_links += np.bincount(texts, minlength=rows)
-        n_best += np.bincount(texts[best[back] > 0], minlength=rows)
-        # Texts lie in a row: a running total in whole numbers gives exact sums.
-        running, ends = np.append(0, np.cumsum(counts[back])), np.searchsorted(texts, np.arange(rows + 1))
-        sums += np.diff(running[ends])
-        if not hit.all():
-            open_ = ~hit[back]
-            rare.append((texts[open_], found[back[open_]]))
+        pairs = a_ids[i].astype(np.int64) << 32 | b_ids[j]
+        # Pairs not among the known ones get -1, the place of the 0 at the end.
+        at = known.get_indexer(pairs)
+        # Texts lie in a row: running totals in whole numbers give exact sums.
+        cuts = np.searchsorted(i, np.searchsorted(text_of, np.arange(rows + 1)))
+        n_links += np.diff(cuts)
+        for total, values in ((n_best, known_best), (sums, known_n)):
+            total += np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[cuts])
+        if (at < 0).any():
+            rare.append((text_of[i[at < 0]], pairs[at < 0]))
     texts, links = (np.concatenate(x) for x in zip(*rare)) if rare else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    a_at, b_at, rare_at = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b)), np.searchsorted(texts, np.arange(rows + 1))
-    digests = ["" if not n_a[k] else hashlib.sha256(_groups_text(
-        a_ids[a_at[k]:a_at[k + 1]].astype(np.int64), b_ids[b_at[k]:b_at[k + 1]].astype(np.int64) + len(aligner.sizes[0]),
-        a_last[a_at[k]:a_at[k + 1]], b_last[b_at[k]:b_at[k + 1]], words)).hexdigest() for k in range(rows)]
-    groups = np.diff(np.append(0, np.cumsum(a_last))[a_at])
+    rare_at = np.searchsorted(texts, np.arange(rows + 1))
     return pd.DataFrame({
-        "row": frame["row"].to_numpy(), "id": frame["id"].to_numpy(), "n_a": n_a, "n_b": n_b, "n_groups": groups, "n_links": n_links,
-        "n_best": n_best, "count_sum": sums, "groups_sha256": digests,
-        "rare": [links[rare_at[k]:rare_at[k + 1]] for k in range(rows)]})
+        "row": frame["row"].to_numpy(), "id": frame["id"].to_numpy(), "n_a": n_a, "n_b": n_b,
+        "n_groups": np.diff(np.append(0, np.cumsum(a_last))[np.append(0, np.cumsum(n_a))]), "n_links": n_links, "n_best": n_best, "count_sum": sums,
+        "groups_sha256": _group_digests(a_ids, b_ids, a_last, b_last, n_a + n_b, marked, len(aligner.sizes[0])),
+        "rare": [links[s:e] for s, e in zip(rare_at, rare_at[1:])]})

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -64,11 +65,13 @@ def by_hand(texts: list[str | None]) -> list[tuple]:
 
 
 def test_encoder_equals_whole_texts(files):
-    encoder = alignment.PairEncoder(*files)
+    encoder = alignment.PairEncoder(*files, remembered=50)
     a_tok, b_tok = Tokenizer.from_file(BYTES), SentencePieceProcessor(model_file=PIECES)
     a_tok.encode_special_tokens = True
-    for text in odd_texts(20_000):
-        a, b = (np.frombuffer(x, np.uint16).tolist() for x in encoder.encode(text))
+    texts = odd_texts(20_000)
+    batches = [encoder.encode(texts[k:k + 1000]) for k in range(0, len(texts), 1000)]
+    for text, *ids in zip(texts, *(chain(*(side.packed("H") for side in x)) for x in zip(*batches))):
+        a, b = (np.frombuffer(x, np.uint16).tolist() for x in ids)
         if "▁" in text:  # the second tokenizer turns it into a space
             assert (a, b) == ([], [])
         else:
