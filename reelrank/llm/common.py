@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.shipping import ship_by_value
@@ -48,6 +48,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, the cluster's default one unless it names
+    another, as readers outside Spark need it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    full = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath()}"
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte in byte-level tokenizer files: printable ones
     for themselves, the others for the characters from U+0100 on, in order."""

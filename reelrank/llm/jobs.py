@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import alignment, extraction, fingerprints, line_dedup, mixing, packing, quality, simhash, token_counts, token_files, toxicity
+from reelrank.llm import alignment, extraction, fingerprints, line_dedup, mixing, packing, quality, repeats, simhash, token_counts, token_files, toxicity, url_filter
 from reelrank.llm.common import word_count
 from reelrank.session import cut_lineage, shared_dir
 
+#: Hosts and paths that a crawl may use (true) or not.
+URL_RULES = {"net/": False, "example.net/en/": True, "example.com/de/": False, "org/fr/": True}
+
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
@@ -86,3 +89,14 @@ def document_token_alignment(spark: SparkSession, base: str, byte_tokenizer: str
     """How the tokens of a byte-level and of a piece tokenizer lie over each other in every document."""
     with open(_tokenizer(byte_tokenizer), encoding="utf-8") as bytes_, open(_tokenizer(piece_tokenizer, "piece_bpe_32k.model"), "rb") as pieces:
         return alignment.align_tokens(_documents(spark, base), bytes_.read(), pieces.read())
+
+
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Periodic runs of words in every document, with every tenth document made to repeat itself."""
+    return repeats.find_repeats(_documents(spark, base), loop=True)
+
+
+def page_verdicts(spark: SparkSession, base: str, rules: dict[str, bool] = URL_RULES) -> DataFrame:
+    """Whether the address rules allow or block every web page."""
+    table = spark.createDataFrame(list(rules.items()), "rule string, allow boolean")
+    return url_filter.judge_urls(spark.read.parquet(f"{base}/pages.parquet"), table)
