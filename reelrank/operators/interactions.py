@@ -12,6 +12,7 @@ from reelrank.functions.scalars import hash_long, uniform
 from reelrank.session import cut_lineage
 from reelrank.sources.tables import POS
 
+_HAS_RATING = "rating IS NOT NULL AND NOT isnan(rating)"
 _KEY_BITS = 53
 _BUCKET_BITS = 16
 
@@ -200,9 +201,10 @@ def user_positive_lists(ratings: DataFrame, threshold: float = 3.5) -> DataFrame
 
 
 def seed_items(ratings: DataFrame) -> DataFrame:
-    """Per user, the item of the highest-rated row; ties go to the earliest row in file order."""
+    """Per user, the item of the highest-rated row; ties go to the earliest row in file order.
+    Rows without a rating don't count."""
     order = F.struct((-F.col("rating")).alias("neg"), F.col(POS).alias("pos"))
-    return (ratings.groupBy("user_id")
+    return (ratings.where(_HAS_RATING).groupBy("user_id")
             .agg(F.min_by(F.struct("item_id", "rating"), order).alias("_s"))
             .select("user_id", "_s.item_id", "_s.rating"))
 
@@ -210,9 +212,10 @@ def seed_items(ratings: DataFrame) -> DataFrame:
 def user_anchors(ratings: DataFrame, catalog: DataFrame, n_anchor: int = 5) -> DataFrame:
     """Each user's ``n_anchor`` best-rated rows (ties to earlier file order), then those
     without a catalog row are dropped (not replaced).  ``anchor_rank`` is the position
-    before dropping.  The ranking window is limited per map task before the shuffle."""
+    before dropping.  Rows without a rating don't count.  The ranking window is limited per map
+    task before the shuffle."""
     w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.col(POS))
-    top = (ratings.withColumn("anchor_rank", F.row_number().over(w))
+    top = (ratings.where(_HAS_RATING).withColumn("anchor_rank", F.row_number().over(w))
            .where(F.col("anchor_rank") <= n_anchor))
     return (top.join(catalog.select("item_id"), "item_id", "left_semi")
             .select("user_id", F.col("anchor_rank").cast("int"), "item_id", "rating"))

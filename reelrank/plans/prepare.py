@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import ingest, interactions, stats
 from reelrank.plans.inputs import Inputs, drop_position
-from reelrank.sources.sinks import write_table
-from reelrank.sources.tables import POS
+from reelrank.sources.sinks import read_written, write_table
+from reelrank.sources.tables import EXPORT, POS
 
 
 # ---------------------------------------------------------------- ingestion
@@ -72,6 +72,17 @@ def load_catalog_job(spark: SparkSession, base: str, out_dir: str) -> str:
     return write_table(Inputs.of(spark, base).catalog().select(*cat.CATALOG_COLUMNS), os.path.join(out_dir, "catalog"))
 
 
+def load_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load the rating service's CSV exports: write the catalog and the cleaned ratings to
+    ``out_dir`` and return the catalog.
+
+    ``folder`` holds ratings.csv, links.csv, movies_metadata.csv and, if there are any, keywords.csv
+    and credits.csv, each a file or a folder of parts."""
+    inp = Inputs.of(spark, folder, EXPORT)
+    write_table(drop_position(inp.clean()), os.path.join(out_dir, "ratings_clean"))
+    return read_written(spark, write_table(inp.catalog().select(*cat.CATALOG_COLUMNS), os.path.join(out_dir, "catalog")))
+
+
 def catalog_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Defect counts of the raw catalog inputs, per table and check."""
     inp = Inputs.of(spark, base)

@@ -45,9 +45,24 @@ SCHEMAS: dict[str, T.StructType] = {
 
 POS = "src_pos"
 
+#: Format of CSV files as the rating service exports them: file names and header names that differ
+#: from the tables'; rating times are in seconds since 1970.
+EXPORT = "export"
+EXPORT_FILES = {"movie_metadata": "movies_metadata"}
+EXPORT_HEADERS = {
+    "ratings": {"user_id": "userId", "movie_id": "movieId", "rated_at": "timestamp"},
+    "links": {"movie_id": "movieId", "imdb_id": "imdbId", "tmdb_id": "tmdbId"},
+}
+#: Tables whose cells never hold a line break: their CSV files can be read in many parts.
+_ONE_LINE = {"ratings", "links"}
+#: Stands for a quoted empty cell while a CSV file is read: Spark reads a plain one as null.
+_EMPTY_TEXT = "\uE000"
+
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     """Path of table ``name`` inside folder ``base``."""
+    if fmt == EXPORT:
+        return os.path.join(base, f"{EXPORT_FILES.get(name, name)}.csv")
     return os.path.join(base, f"{name}.{fmt}")
 
 
@@ -72,10 +87,32 @@ def _from_text(col: Column, dtype: T.DataType) -> Column:
                  & (F.abs(value) < F.lit(9.2e18 if isinstance(dtype, T.LongType) else 2.1e9)))
         return F.when(whole, value.cast(dtype))
     if isinstance(dtype, T.StringType):
-        return col
+        return F.when(col == _EMPTY_TEXT, "").otherwise(col)
     return col.try_cast(dtype)
 
 
+def _from_seconds(col: Column) -> Column:
+    """Seconds since 1970 as a time without zone; null if malformed."""
+    return F.timestamp_seconds(_from_text(col, L)).cast(TS)
+
+
+def _read_csv(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
+    """A CSV file's columns by their header names, whatever their order; missing ones are null,
+    further ones are left out, and an empty cell is null unless it is quoted."""
+    headers = EXPORT_HEADERS.get(name, {}) if fmt == EXPORT else {}
+    raw = (spark.read.option("header", True).option("multiLine", name not in _ONE_LINE).option("escape", '"')
+           .option("emptyValue", _EMPTY_TEXT).option("mode", "PERMISSIVE").csv(path))
+
+    def column(field: T.StructField) -> Column:
+        header = headers.get(field.name, field.name)
+        if header not in raw.columns:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        cell = F.col(f"`{header}`")
+        return (_from_seconds(cell) if header == "timestamp" else _from_text(cell, field.dataType)).alias(field.name)
+
+    return raw.select(*map(column, SCHEMAS[name].fields), "_metadata")
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                with_position: bool = True) -> DataFrame:
     """Read raw table ``name`` from ``path`` with its declared schema.
@@ -87,19 +124,13 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     schema = SCHEMAS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
-    elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("multiLine", True)
-               .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
-        df = raw.select([
-            (_from_text(F.col(f"`{f.name}`"), f.dataType) if f.name in raw.columns
-             else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ] + [F.col("_metadata")])
+    elif fmt in ("csv", EXPORT):
+        df = _read_csv(spark, path, name, fmt)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if with_position:
         df = _with_position(df, path, fmt)
-    if fmt == "csv":
+    if fmt != "parquet":
         df = df.drop("_metadata")
     return df
 
@@ -124,15 +155,3 @@ def read_optional_table(spark: SparkSession, path: str, name: str, fmt: str = "p
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return empty_table(spark, name, with_position)
         raise
-
-
-def first_in_file_order(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """Keep, per key, the row that comes first in scan order."""
-    keys = [key] if isinstance(key, str) else key
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy(F.col(POS))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def pos_col() -> Column:
-    return F.col(POS)

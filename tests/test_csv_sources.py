@@ -7,6 +7,7 @@ import os
 
 from reelrank.plans import prepare
 from reelrank.plans.inputs import Inputs
+from reelrank.sources.tables import EXPORT, read_table
 from tests import brute
 
 
@@ -25,3 +26,24 @@ def test_csv_inputs_match_parquet(spark, small, scratch):
             "vote_average", "vote_count", "release_date"]
     assert _rows(csv.catalog().select(*cols)) == _rows(pq.catalog().select(*cols))
     assert prepare.catalog_quality_report(spark, small).count() > 0
+
+
+def test_exports_under_their_own_names(spark, scratch):
+    """Made-up files with the cells that CSV readers tend to spoil, and without the side tables."""
+    files = {
+        "ratings.csv": 'extra,timestamp,rating,movieId,userId\nx,1112486027,3.5,2,1\nx,-1,4.0,2,2\nx,,9.0,2,3\n',
+        "links.csv": "movieId,imdbId,tmdbId\n2,0113497,8844.0\n3,0,\n",
+        "movies_metadata.csv": 'title,id,overview,genres\n NA ,1,,\nNA,8844,"A ""quoted"" line\nand \\ another, ü",'
+                               '"[{\'id\': 1, \'name\': \'Drama\'}]"\n"",7,"",\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    meta = read_table(spark, os.path.join(scratch, "movies_metadata.csv"), "movie_metadata", EXPORT)
+    assert [tuple(r) for r in meta.select("id", "title", "overview", "status").collect()] == [
+        ("1", " NA ", None, None), ("8844", "NA", 'A "quoted" line\nand \\ another, ü', None), ("7", "", "", None)]
+    catalog = prepare.load_exports(spark, scratch, os.path.join(scratch, "out"))
+    assert [(r["item_id"], r["title"], r["genre_str"], r["keyword_str"]) for r in catalog.collect()] == [(8844, "NA", "Drama", "")]
+    ratings = spark.read.parquet(os.path.join(scratch, "out", "ratings_clean")).orderBy("user_id")
+    assert [(r["user_id"], r["item_id"], r["rating"], str(r["rated_at"])) for r in ratings.collect()] == [
+        (1, 8844, 3.5, "2005-04-02 23:53:47"), (2, 8844, 4.0, "1969-12-31 23:59:59")]
