@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,22 +48,44 @@ def filter_sparse(ratings: DataFrame, min_user: int = DATA.min_user_ratings,
 
     A pass counts rows per user and per item over the current rows and keeps rows whose
     user and item both meet the minimums (both counted before the pass).  Passes stop when
-    one would remove nothing, or after ``max_passes``.  Each pass materialises the small
-    tables of too-sparse user and item ids (map-side partial counts, so a movie holding a
-    tenth of the rows is no hot spot), tests them for emptiness cheaply, and writes the
-    surviving rows with a reliable checkpoint; the driver only sees emptiness flags.
-    """
-    current = cut_lineage(ratings)
-    for _ in range(max_passes):
-        bad_users = cut_lineage(current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-                                .where(F.col("n") < min_user).select("user_id"))
-        bad_items = cut_lineage(current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-                                .where(F.col("n") < min_item).select("item_id"))
-        if bad_users.isEmpty() and bad_items.isEmpty():
+    one would remove nothing, or after ``max_passes``.
+
+    Rows are counted once.  A pass then looks at the ids of the rows it removes alone and takes
+    them off the counts of their partners: only ids with fewer rows than before can fall below a
+    minimum in the next one.  The rows themselves are filtered and written once, at the end."""
+    least = {"user_id": min_user, "item_id": min_item}
+    ids = ratings.select(*least)
+    totals = {key: cut_lineage(ids.groupBy(key).agg(F.count(F.lit(1)).alias("n"))) for key in least}
+    sparse = {key: totals[key].where(F.col("n") < least[key]).select(key) for key in least}
+    removed, lost = {key: [] for key in least}, {key: [] for key in least}
+    for last in (n == max_passes for n in range(1, max_passes + 1)):
+        if all(df.isEmpty() for df in sparse.values()):
             break
-        current = cut_lineage(current.join(bad_users, "user_id", "left_anti")
-                              .join(bad_items, "item_id", "left_anti"))
-    return current
+        if not last:
+            going = _without(ids, removed)
+            for key in least:
+                going = going.join(sparse[key].withColumn(f"_{key}", F.lit(True)), key, "left")
+            going = cut_lineage(going.where("_user_id OR _item_id").select(*least))
+        removed = {key: [*removed[key], sparse[key]] for key in least}
+        if not last:
+            lost = {key: [*lost[key], going.groupBy(key).agg(F.count(F.lit(1)).alias("gone"))] for key in least}
+            sparse = {key: cut_lineage(_fallen(totals[key], lost[key], key, least[key])) for key in least}
+    return cut_lineage(_without(ratings, removed))
+
+
+def _without(rows: DataFrame, removed: dict[str, list[DataFrame]]) -> DataFrame:
+    """Rows none of whose ids is in the lists for its column."""
+    for key, parts in removed.items():
+        if parts:
+            rows = rows.join(reduce(DataFrame.union, parts), key, "left_anti")
+    return rows
+
+
+def _fallen(totals: DataFrame, lost: list[DataFrame], key: str, least: int) -> DataFrame:
+    """Ids that still have rows, but fewer than ``least``, after the lost ones are taken off."""
+    gone = reduce(DataFrame.union, lost).groupBy(key).agg(F.sum("gone").alias("gone"))
+    left = F.col("n") - F.col("gone")
+    return totals.join(gone, key).where((left > 0) & (left < least)).select(key)
 
 
 def dense_index(df: DataFrame, order_cols: list, idx_col: str = "idx",

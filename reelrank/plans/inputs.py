@@ -21,20 +21,18 @@ def folder_fingerprint(spark: SparkSession, base: str, fmt: str = "parquet") ->
     """(path, size, modification time) of every file of the raw tables in ``base``.
 
     Listing is metadata only; any rewritten, added or removed file changes the result."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in RAW_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base, name, fmt))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out.append((name, None))
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out, key=str))
+    return tuple((name, *listed_files(spark, table_path(base, name, fmt))) for name in RAW_TABLES)
+
+
+def listed_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file under ``path``; none if it isn't there."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs, found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), []
+    files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+    while files is not None and files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
 
 
 @dataclass
@@ -133,13 +131,4 @@ def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(POS)
 
 
-def one(df: DataFrame) -> dict:
-    """The single row of a one-row aggregate, as a dict (scalars only)."""
-    return df.first().asDict()
-
-
-def count_of(df: DataFrame) -> int:
-    return int(df.count())
-
-
-__all__ = ["Inputs", "drop_position", "one", "count_of", "F"]
+__all__ = ["Inputs", "drop_position", "F"]
