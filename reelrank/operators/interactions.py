@@ -77,7 +77,7 @@ def _without(rows: DataFrame, removed: dict[str, list[DataFrame]]) -> DataFrame:
     """Rows none of whose ids is in the lists for its column."""
     for key, parts in removed.items():
         if parts:
-            rows = rows.join(reduce(DataFrame.union, parts), key, "left_anti")
+            rows = rows.join(reduce(DataFrame.union, parts), key, "left_anti").select(*rows.columns)
     return rows
 
 

@@ -116,7 +116,7 @@ def _affinities(postings: tuple[np.ndarray, np.ndarray, np.ndarray], terms: np.n
     return np.bincount(rows[at], item_weights[at] * np.repeat(weights, found), n_items)
 
 
-def _topn_block(mu: float, alpha: float | None):
+def _topn_block(mu: float, alpha: float | None, decimals: int | None):
     def kernel(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _empty_lists()
@@ -137,6 +137,8 @@ def _topn_block(mu: float, alpha: float | None):
             if postings is not None:
                 for r, (terms, weights) in enumerate(zip(part["terms"], part["weights"])):
                     scores[r] = alpha * scores[r] + (1.0 - alpha) * _affinities(postings, terms, weights, len(items))
+            if decimals is not None:
+                scores = np.round(scores, decimals)
             for r, ex in enumerate(part["excl"]):
                 if ex is not None and len(ex):
                     cols_ex = [col_of[e] for e in ex if e in col_of]
@@ -184,13 +186,13 @@ def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
 
 def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None = None,
                 exclude: DataFrame | None = None, items_per_block: int = ITEMS_PER_BLOCK,
-                users_per_block: int = USERS_PER_BLOCK, blend: ContentBlend | None = None) -> DataFrame:
+                users_per_block: int = USERS_PER_BLOCK, blend: ContentBlend | None = None, decimals: int | None = None) -> DataFrame:
     """Best items per user by ``mu + b_u + b_i + p.q - pen``, blended with content if asked.
 
     ``users(user_id, n)`` asks for up to ``n`` items;
     ``items(item_id, bias, factors, pen)`` are the candidates (default: every model item,
     pen 0); ``exclude(user_id, item_id)`` pairs are never returned.  Ties go to the lower
-    item id.  Returns ``(user_id, rank, item_id, score)``.
+    item id; with ``decimals``, scores are rounded before they are compared.  Returns ``(user_id, rank, item_id, score)``.
 
     Users and items are hashed into blocks.  Each user row goes to every item block and
     each item row to every user block, so a (user block, item block) pair meets in one
@@ -233,7 +235,7 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
         urep = urep.withColumn("excl", F.lit(None).cast("array<long>"))
     irep = irows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"))
     parts = (urep.groupBy("ub", "ib").cogroup(irep.groupBy("ub", "ib"))
-             .applyInPandas(_topn_block(float(model.mu), blend and blend.alpha), "user_id long, item_id long, score double"))
+             .applyInPandas(_topn_block(float(model.mu), blend and blend.alpha, decimals), "user_id long, item_id long, score double"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     ranked = parts.withColumn("rank", F.row_number().over(w))
     return (ranked.join(users.select("user_id", "n"), "user_id").where(F.col("rank") <= F.col("n"))

@@ -52,11 +52,11 @@ def recommend_top_n(model: FactorModel, requests: DataFrame, popularity: DataFra
 
 def recommend_for_users(model: FactorModel, users: DataFrame, popularity: DataFrame,
                         seen: DataFrame | None, n: int = RECOMMEND.n,
-                        penalty: float = RECOMMEND.popularity_penalty) -> DataFrame:
+                        penalty: float = RECOMMEND.popularity_penalty, decimals: int | None = None) -> DataFrame:
     """``(user_id, rank, item_id, score)``: top ``n`` per given user; ``seen`` pairs are
     excluded unless it is None (evaluation lists keep seen items)."""
     u = users.select("user_id").distinct().withColumn("n", F.lit(int(n)))
-    return top_n_items(model, u, penalised_items(model, popularity, penalty), exclude=seen)
+    return top_n_items(model, u, penalised_items(model, popularity, penalty), exclude=seen, decimals=decimals)
 
 
 def recommend_hybrid(model: FactorModel, requests: DataFrame, popularity: DataFrame, seen: DataFrame,

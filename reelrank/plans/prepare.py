@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
-from reelrank.operators import ingest, interactions, stats
+from reelrank.operators import colikes, ingest, interactions, stats
 from reelrank.plans.inputs import Inputs, drop_position
 from reelrank.sources.sinks import read_written, write_table
 from reelrank.sources.tables import EXPORT, POS
@@ -134,6 +134,11 @@ def sample_rows(spark: SparkSession, base: str, epoch: int = 1) -> DataFrame:
     return interactions.sample_rows(split.where(F.col("split") == "train"), epoch)
 
 
+def also_liked_items(spark: SparkSession, base: str) -> DataFrame:
+    """For every movie, the ten others most liked by the same users."""
+    return colikes.also_liked(Inputs.of(spark, base).filtered())
+
+
 def user_positive_lists(spark: SparkSession, base: str) -> DataFrame:
     """Each user's sorted liked items."""
     return interactions.user_positive_lists(Inputs.of(spark, base).clean())
