@@ -50,11 +50,11 @@ def filter_sparse(ratings: DataFrame, min_user: int = DATA.min_user_ratings,
     user and item both meet the minimums (both counted before the pass).  Passes stop when
     one would remove nothing, or after ``max_passes``.
 
-    Rows are counted once.  A pass then looks at the ids of the rows it removes alone and takes
+    The ids of all rows are set aside and counted once.  A pass then looks at the ids of the rows it removes alone and takes
     them off the counts of their partners: only ids with fewer rows than before can fall below a
     minimum in the next one.  The rows themselves are filtered and written once, at the end."""
     least = {"user_id": min_user, "item_id": min_item}
-    ids = ratings.select(*least)
+    ids = cut_lineage(ratings.select(*least))
     totals = {key: cut_lineage(ids.groupBy(key).agg(F.count(F.lit(1)).alias("n"))) for key in least}
     sparse = {key: totals[key].where(F.col("n") < least[key]).select(key) for key in least}
     removed, lost = {key: [] for key in least}, {key: [] for key in least}
