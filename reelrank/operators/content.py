@@ -1,5 +1,5 @@
-"""Content similarity: term counts, vocabulary, TF-IDF, cosine neighbours, title lookup
-and per-user content affinity.
+"""Content similarity: term counts, vocabulary, TF-IDF, cosine neighbours and per-user content
+affinity.
 
 Vectors are long tables ``(item_id, term, weight)``.  Cosine similarity is an inverted-
 index join on ``term`` restricted to the query items first, so no item-by-item matrix is
@@ -8,20 +8,12 @@ ever built; adaptive skew handling splits the join partitions of very common ter
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.config import CONTENT
-from reelrank.functions.text import ENGLISH_STOP_WORDS, strip_ws, tokens
+from reelrank.functions.text import ENGLISH_STOP_WORDS, tokens
 from reelrank.operators.interactions import dense_index
-from reelrank.sources.tables import POS
-from reelrank.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 # Similarities are ranked after rounding away float noise from summation order, so equal
 # vectors tie exactly and the lower item id wins.
@@ -127,70 +119,6 @@ def unknown_title(item_id) -> F.Column:
     return F.format_string("Unknown(tmdb=%d)", item_id)
 
 
-# ---------------------------------------------------------------- title lookup
-def _search_titles(groups: tuple, queries: pd.DataFrame, titles: pd.DataFrame) -> pd.DataFrame:
-    """Within one bucket of catalog titles, the first title (by position) that each query's
-    case-insensitive regular expression finds; invalid patterns are reported once."""
-    out = []
-    if titles.empty:
-        titles = pd.DataFrame(columns=["item_id", "title", "pos_file", "pos_block", "pos_row"])
-    if queries.empty:
-        queries = pd.DataFrame(columns=["query_id", "text"])
-    titles = titles.sort_values(["pos_file", "pos_block", "pos_row"], kind="stable")
-    for qid, text in zip(queries["query_id"], queries["text"]):
-        try:
-            pattern = re.compile(text, re.IGNORECASE)
-        except (re.error, RecursionError, OverflowError):
-            out.append((qid, False, None, None, None, None))
-            continue
-        for f, b, r, iid, title in zip(titles["pos_file"], titles["pos_block"], titles["pos_row"],
-                                        titles["item_id"], titles["title"]):
-            if title is not None and pattern.search(title):
-                out.append((qid, True, f, b, r, iid))
-                break
-    return pd.DataFrame(out, columns=["query_id", "found", "pos_file", "pos_block", "pos_row", "item_id"])
-
-
-_SEARCH_SCHEMA = "query_id long, found boolean, pos_file string, pos_block long, pos_row long, item_id long"
-
-
-def lookup_titles(queries: DataFrame, catalog: DataFrame, n_buckets: int | None = None) -> DataFrame:
-    """Resolve typed titles: ``(query_id, status, item_id, title)``.
-
-    Text is stripped of surrounding white space.  Status is 'blank', 'exact' (first row
-    with an equal title, an equi-join), 'search' (first row whose title contains a match
-    of the text as a case-insensitive regular expression), 'bad_pattern' or 'no_match'.
-    The search is a distributed theta join: catalog titles are hashed into buckets, each
-    pending query is replicated to every bucket, and each bucket pair is matched in an
-    Arrow-batched pandas function; the per-bucket first matches are then reduced by
-    position.  Null titles never match."""
-    spark = queries.sparkSession
-    nb = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    q = queries.select("query_id", strip_ws(F.col("query_text")).alias("text"))
-    titled = catalog.where(F.col("title").isNotNull()).select("item_id", "title", POS)
-    exact = (q.where(F.col("text") != "").join(titled, F.col("text") == F.col("title"))
-             .groupBy("query_id").agg(F.min_by("item_id", POS).alias("exact_id")))
-    pending = q.where(F.col("text") != "").join(exact, "query_id", "left_anti")
-    rep = pending.select("query_id", "text", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_b"))
-    cat_b = titled.select("item_id", "title", F.col(f"{POS}.file").alias("pos_file"),
-                          F.col(f"{POS}.block").alias("pos_block"), F.col(f"{POS}.row").alias("pos_row"),
-                          F.pmod(F.xxhash64("item_id"), F.lit(nb)).cast("int").alias("_b"))
-    matched = (rep.groupBy("_b").cogroup(cat_b.groupBy("_b"))
-               .applyInPandas(_search_titles, _SEARCH_SCHEMA))
-    found = (matched.groupBy("query_id").agg(
-        F.max(F.when(~F.col("found"), F.lit(1))).alias("_bad"),
-        F.min_by("item_id", F.when(F.col("found"), F.struct("pos_file", "pos_block", "pos_row"))).alias("search_id"),
-    ))
-    res = q.join(exact, "query_id", "left").join(found, "query_id", "left")
-    status = (F.when(F.col("text") == "", "blank").when(F.col("exact_id").isNotNull(), "exact")
-              .when(F.col("_bad").isNotNull(), "bad_pattern")
-              .when(F.col("search_id").isNotNull(), "search").otherwise("no_match"))
-    item = F.when(F.col("text") == "", None).otherwise(F.coalesce("exact_id", "search_id"))
-    out = res.select("query_id", status.alias("status"), item.alias("item_id"))
-    return out.join(titled.select("item_id", "title"), "item_id", "left").select(
-        "query_id", "status", "item_id", "title")
-
-
 # ---------------------------------------------------------------- affinity
 def user_profiles(anchors: DataFrame, tfidf: DataFrame) -> DataFrame:
     """``(user_id, term, weight)``: the sum of the user's anchor vectors divided by the

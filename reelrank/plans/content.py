@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import content, interactions
+from reelrank.operators import content, interactions, titles
 from reelrank.operators.recommend import recommend_cold_start as cold_start_lists
 from reelrank.operators.recommend import request_sizes
 from reelrank.plans.inputs import Inputs
@@ -55,14 +55,14 @@ def approx_item_neighbors(spark: SparkSession, base: str) -> DataFrame:
 def lookup_titles(spark: SparkSession, base: str) -> DataFrame:
     """Typed title queries resolved to catalog items."""
     inp = Inputs.of(spark, base)
-    return content.lookup_titles(inp.raw("title_queries"), inp.serving())
+    return titles.lookup_titles(inp.raw("title_queries"), inp.serving())
 
 
 def similar_items_with_status(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(lists, lookup status per query) for the title-query batch."""
     inp = Inputs.of(spark, base)
     serving = inp.serving()
-    looked = content.lookup_titles(inp.raw("title_queries"), serving)
+    looked = titles.lookup_titles(inp.raw("title_queries"), serving)
     n_catalog = serving.count()
     reqs = (inp.raw("title_queries").select("query_id", "top_n").join(looked, "query_id")
             .where(F.col("item_id").isNotNull()))
@@ -75,8 +75,8 @@ def similar_items_with_status(spark: SparkSession, base: str) -> tuple[DataFrame
     near = content.nearest_items(content_index(inp)[2], serving.select("item_id"),
                                  reqs.select("query_id", "item_id", "n"), int(n_max))
     lists = near.select("query_id", "rank", F.col("neighbor_id").alias("item_id"), "score")
-    titles = serving.select("item_id", F.col("title").alias("_t"))
-    lists = lists.join(titles, "item_id", "left").select(
+    named = serving.select("item_id", F.col("title").alias("_t"))
+    lists = lists.join(named, "item_id", "left").select(
         "query_id", "rank", "item_id", F.coalesce("_t", content.unknown_title(F.col("item_id"))).alias("title"),
         "score")
     return lists, looked
