@@ -90,9 +90,12 @@ def close_lines(first: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, max_edits: int, min_chars: int) -> DataFrame:
     """``(_id, _text, dropped)``: the positions of the lines to remove from each document."""
     lines = _lines(docs, id_col, text_col).withColumn("hash", F.xxhash64("line"))
-    stored, sought = (F.when(F.length("line") >= min_chars, keys) for keys in segment_keys(F.col("line"), max_edits))
-    first = written(lines.groupBy("hash").agg(
-        F.min(F.struct("_id", "_pos", "_text", stored.alias("stored"), sought.alias("sought"))).alias("first")))
+    stored, sought = segment_keys(F.col("line"), max_edits)
+    long = F.length("line") >= min_chars
+    # Short lines get no keys in a branch of their own: behind a condition, Spark would work out what
+    # the keys have in common again for each of them.
+    keyed = lines.where(long).withColumns({"stored": stored, "sought": sought}).unionByName(lines.where(~long), allowMissingColumns=True)
+    first = written(keyed.groupBy("hash").agg(F.min(F.struct("_id", "_pos", "_text", "stored", "sought")).alias("first")))
     close = close_lines(first, lines, max_edits).select("hash").distinct()
     fate = first.join(close.withColumn("close", F.lit(True)), "hash", "left").select(
         "hash", F.struct("first._id", "first._pos", "first._text").alias("first"), "close")
