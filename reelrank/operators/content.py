@@ -1,10 +1,8 @@
 """Content similarity: term counts, vocabulary, TF-IDF, cosine neighbours and per-user content
 affinity.
 
-Vectors are long tables ``(item_id, term, weight)``.  Cosine similarity is an inverted-
-index join on ``term`` restricted to the query items first, so no item-by-item matrix is
-ever built; adaptive skew handling splits the join partitions of very common terms.
-"""
+Vectors are long tables ``(item_id, term, weight)``; neighbours are searched term by term with
+bounds on what is left (``reelrank.operators.nearest``), so no item-by-item matrix is ever built."""
 
 from __future__ import annotations
 
@@ -14,10 +12,11 @@ from pyspark.sql import functions as F
 from reelrank.config import CONTENT
 from reelrank.functions.text import ENGLISH_STOP_WORDS, tokens
 from reelrank.operators.interactions import dense_index
+from reelrank.operators.nearest import RANK_DECIMALS, nearest_vectors
+from reelrank.session import cut_lineage
 
-# Similarities are ranked after rounding away float noise from summation order, so equal
-# vectors tie exactly and the lower item id wins.
-_RANK_DECIMALS = 12
+#: Similarity up to which the approximate search may miss neighbours.
+OVERLOOKED = 0.1
 
 
 def term_counts(docs: DataFrame, text_col: str = "content", stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
@@ -47,35 +46,21 @@ def build_tfidf(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     return raw.select("item_id", "term", (F.col("w") / norm).alias("weight"))
 
 
-def pair_similarity(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``(item_id, other_id, sim)`` for pairs sharing a term: the sum of weight products.
-
-    ``left`` is usually the small set of query vectors; pairs without a shared term are
-    absent (their cosine is 0)."""
-    a = left.select(F.col("item_id"), "term", F.col("weight").alias("wa"))
-    b = right.select(F.col("item_id").alias("other_id"), "term", F.col("weight").alias("wb"))
-    return (a.join(b, "term").groupBy("item_id", "other_id")
-            .agg(F.sum(F.col("wa") * F.col("wb")).alias("sim")))
-
-
 def nearest_items(tfidf: DataFrame, catalog_ids: DataFrame, queries: DataFrame, n_max: int) -> DataFrame:
     """Top neighbours of each query item, never itself.
 
     ``queries`` has ``item_id`` and ``n`` (list length) plus any key columns; the result
     has the key columns, ``rank``, ``neighbor_id`` and ``score`` (rounded half-even to 4
     decimals after ranking).  Items at similarity 0 fill a short list in ascending id
-    order: the lowest ``n + 1`` catalog ids are enough for that, and they are found by their
-    position in the catalog.  Lists stop at catalog size - 1."""
+    order, for which the lowest ``n_max + 1`` catalog ids are enough.  Lists stop at catalog size - 1."""
     items = queries.groupBy("item_id").agg(F.max("n").alias("n"))
-    qvec = tfidf.join(items, "item_id", "left_semi")
-    positive = pair_similarity(qvec, tfidf)
-    lowest = dense_index(catalog_ids.select(F.col("item_id").alias("other_id")), ["other_id"], "at").where(F.col("at") <= n_max)
-    fill = (items.select("item_id", F.explode(F.sequence(F.lit(0), F.col("n"))).alias("at"))
-            .join(lowest, "at").select("item_id", "other_id", F.lit(0.0).alias("sim")))
+    positive = nearest_vectors(tfidf, items)
+    lowest = [row[0] for row in catalog_ids.select("item_id").orderBy("item_id").limit(n_max + 1).collect()]
+    fill = items.select("item_id", F.explode(F.lit(lowest).cast("array<long>")).alias("other_id"), F.lit(0.0).alias("sim"))
     cands = (positive.unionByName(fill).groupBy("item_id", "other_id").agg(F.max("sim").alias("sim"))
              .where(F.col("item_id") != F.col("other_id")))
     ranked = cands.withColumn("rank", F.row_number().over(
-        Window.partitionBy("item_id").orderBy(F.desc(F.round("sim", _RANK_DECIMALS)), "other_id")))
+        Window.partitionBy("item_id").orderBy(F.desc(F.round("sim", RANK_DECIMALS)), "other_id")))
     ranked = ranked.where(F.col("rank") <= n_max)
     keys = [c for c in queries.columns if c not in ("item_id", "n")]
     return (queries.join(ranked, "item_id").where(F.col("rank") <= F.col("n"))
@@ -89,27 +74,15 @@ def item_neighbors(tfidf: DataFrame, catalog_ids: DataFrame, n: int = 10) -> Dat
     return nearest_items(tfidf, catalog_ids, queries, n).select("item_id", "rank", "neighbor_id", "score")
 
 
-def approx_item_neighbors(tfidf: DataFrame, n: int = 10, overlooked: float = 0.2) -> DataFrame:
+def approx_item_neighbors(tfidf: DataFrame, n: int = 10, overlooked: float = OVERLOOKED) -> DataFrame:
     """Approximate ``n`` nearest items of every item with a vector, by exact cosine.
 
-    An item looks for others under its heaviest terms only, leaving out light ones of a joint
-    length of at most ``overlooked``.  Those add no more than that to any cosine, so every pair
-    more alike is found in a catalog of any size, and most of the others; the terms that very
-    many items share are light and are seldom looked up.  Every pair that meets is scored over
-    all its terms, so listed scores are true similarities.  Items at similarity 0 are not
-    listed."""
-    lightest = Window.partitionBy("item_id").orderBy("weight", "term").rowsBetween(Window.unboundedPreceding, 0)
-    heavy = (tfidf.withColumn("_light", F.sum(F.col("weight") * F.col("weight")).over(lightest))
-             .where(F.col("_light") > overlooked ** 2).select("item_id", "term"))
-    cands = (heavy.join(tfidf.select(F.col("item_id").alias("other_id"), "term"), "term")
-             .where(F.col("item_id") != F.col("other_id")).select("item_id", "other_id").distinct())
-    a = tfidf.select("item_id", "term", F.col("weight").alias("wa"))
-    b = tfidf.select(F.col("item_id").alias("other_id"), "term", F.col("weight").alias("wb"))
-    sims = (cands.join(a, "item_id").join(b, ["other_id", "term"])
-            .groupBy("item_id", "other_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("sim"))
-            .where(F.col("sim") > 0))
+    An item's search ends once it can only miss others of a similarity of at most ``overlooked``,
+    even if fewer than ``n`` are found by then; listed scores are true similarities.  Items at
+    similarity 0 are not listed."""
+    sims = nearest_vectors(tfidf, tfidf.select("item_id", F.lit(n).alias("n")).distinct(), overlooked).where(F.col("sim") > 0)
     ranked = sims.withColumn("rank", F.row_number().over(
-        Window.partitionBy("item_id").orderBy(F.desc(F.round("sim", _RANK_DECIMALS)), "other_id")))
+        Window.partitionBy("item_id").orderBy(F.desc(F.round("sim", RANK_DECIMALS)), "other_id")))
     return ranked.where(F.col("rank") <= n).select(
         "item_id", F.col("rank").cast("int"), F.col("other_id").alias("neighbor_id"),
         F.bround("sim", 4).alias("score"))
@@ -134,3 +107,23 @@ def content_affinity(profiles: DataFrame, tfidf: DataFrame) -> DataFrame:
     return (profiles.join(tfidf.withColumnRenamed("weight", "wi"), "term")
             .groupBy("user_id", "item_id").agg(F.sum(F.col("weight") * F.col("wi")).alias("affinity"))
             .where(F.col("affinity") > 0))
+
+
+def neighbor_recall(tfidf: DataFrame, catalog_ids: DataFrame, n: int = 10, steps=(8, 4, 2, 1), settings=(OVERLOOKED, 0.3)) -> DataFrame:
+    """Share of the exact ``n`` nearest items that the approximate search finds, by catalog size.
+
+    For each of ``steps``, only every such item in order of ids takes part.  Items with fewer than
+    ``n`` others of positive similarity are not measured."""
+    spark, rows = tfidf.sparkSession, []
+    placed = cut_lineage(dense_index(catalog_ids.select("item_id"), ["item_id"], "at"))
+    for step in steps:
+        kept = placed.where(F.col("at") % step == 0).select("item_id")
+        vectors = cut_lineage(tfidf.join(kept, "item_id", "left_semi"))
+        full = Window.partitionBy("item_id")
+        exact = approx_item_neighbors(vectors, n, overlooked=0.0).withColumn("_n", F.count(F.lit(1)).over(full)).where(F.col("_n") == n)
+        exact, n_items = cut_lineage(exact.select("item_id", "neighbor_id")), kept.count()
+        for setting in settings:
+            near = approx_item_neighbors(vectors, n, setting).select("item_id", "neighbor_id", F.lit(1).alias("hit"))
+            found = exact.join(near, ["item_id", "neighbor_id"], "left").agg(F.count_distinct("item_id"), F.count("hit")).first()
+            rows.append((1.0 / step, f"overlooked={setting}", setting == OVERLOOKED, n_items, found[0], found[1] / (n * found[0]) if found[0] else None))
+    return spark.createDataFrame(rows, "catalog_share double, setting string, is_default boolean, n_items long, n_measured long, recall double")

@@ -9,7 +9,8 @@ from reelrank.operators import content, interactions, titles
 from reelrank.operators.recommend import recommend_cold_start as cold_start_lists
 from reelrank.operators.recommend import request_sizes
 from reelrank.plans.inputs import Inputs
-from reelrank.session import cut_lineage
+from reelrank.session import cut_lineage, fresh_dir
+from reelrank.sources.sinks import read_written, write_table
 
 
 def content_index(inp: Inputs):
@@ -52,6 +53,12 @@ def approx_item_neighbors(spark: SparkSession, base: str) -> DataFrame:
     return content.approx_item_neighbors(content_index(Inputs.of(spark, base))[2], 10)
 
 
+def approx_neighbor_recall(spark: SparkSession, base: str) -> DataFrame:
+    """Share of the exact ten nearest items that the approximate job finds, by catalog size and setting."""
+    inp = Inputs.of(spark, base)
+    return content.neighbor_recall(content_index(inp)[2], inp.serving())
+
+
 def lookup_titles(spark: SparkSession, base: str) -> DataFrame:
     """Typed title queries resolved to catalog items."""
     inp = Inputs.of(spark, base)
@@ -62,7 +69,7 @@ def similar_items_with_status(spark: SparkSession, base: str) -> tuple[DataFrame
     """(lists, lookup status per query) for the title-query batch."""
     inp = Inputs.of(spark, base)
     serving = inp.serving()
-    looked = titles.lookup_titles(inp.raw("title_queries"), serving)
+    looked = cut_lineage(titles.lookup_titles(inp.raw("title_queries"), serving))
     n_catalog = serving.count()
     reqs = (inp.raw("title_queries").select("query_id", "top_n").join(looked, "query_id")
             .where(F.col("item_id").isNotNull()))
@@ -82,9 +89,15 @@ def similar_items_with_status(spark: SparkSession, base: str) -> tuple[DataFrame
     return lists, looked
 
 
-def similar_items(spark: SparkSession, base: str) -> DataFrame:
-    """Most similar movies for each typed title query."""
-    return similar_items_with_status(spark, base)[0]
+def similar_items(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Most similar movies for each typed title query.
+
+    The lists are written to ``out_dir/lists`` and how each query was resolved to
+    ``out_dir/lookup_status``."""
+    out_dir = out_dir or fresh_dir(spark, "similar-items")
+    lists, looked = similar_items_with_status(spark, base)
+    write_table(looked, f"{out_dir}/lookup_status")
+    return read_written(spark, write_table(lists, f"{out_dir}/lists"))
 
 
 def content_affinity(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from reelrank.operators.models import FactorModel
 from reelrank.operators.recommend import recommend_for_users
 from reelrank.plans.inputs import Inputs
 from reelrank.session import cut_lineage
+from reelrank.sources.sinks import read_written, write_table
 
 
 def model_popularity(inp: Inputs, model: FactorModel) -> DataFrame:
@@ -25,8 +26,8 @@ def predictions(inp: Inputs, model: FactorModel, rows: DataFrame | None = None)
 
 
 def evaluation_lists(inp: Inputs, model: FactorModel, penalty: float = RECOMMEND.popularity_penalty,
-                     n_users: int = EVAL.sample_users, k: int = EVAL.k) -> DataFrame:
-    """Top-k lists of the first ``n_users`` users in index order, seen items left in."""
+                     n_users: int | None = EVAL.sample_users, k: int = EVAL.k) -> DataFrame:
+    """Top-k lists of the first ``n_users`` users in index order (all if None), seen items left in."""
     users = interactions.first_n_users(inp.index(), n_users)
     users = users.join(model.users.select("user_id"), "user_id", "left_semi")
     return recommend_for_users(model, users, model_popularity(inp, model), None, k, penalty)
@@ -75,6 +76,11 @@ def metrics_report(inp: Inputs, model: FactorModel, pred: DataFrame | None = Non
     return metrics.metrics_report(values, inp.spark)
 
 
+def metrics_report_job(inp: Inputs, model: FactorModel, out_dir: str) -> DataFrame:
+    """Write the evaluation report to ``out_dir/report`` and return it."""
+    return read_written(inp.spark, write_table(metrics_report(inp, model), f"{out_dir}/report"))
+
+
 def auc_for_users(inp: Inputs, model: FactorModel, n_users: int = 200, threshold: float = 3.5) -> DataFrame:
     """The mean-comparison ranking proxy over the first ``n_users`` users with a positive."""
     filtered = inp.filtered()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import colikes, ingest, interactions, stats
 from reelrank.plans.inputs import Inputs, drop_position
+from reelrank.session import fresh_dir
 from reelrank.sources.sinks import read_written, write_table
 from reelrank.sources.tables import EXPORT, POS
 
@@ -23,9 +24,12 @@ def resolve_links(spark: SparkSession, base: str) -> DataFrame:
     return Inputs.of(spark, base).crosswalk()
 
 
-def ingest_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned ratings: valid rows that have a link, with the catalog item id."""
-    return drop_position(Inputs.of(spark, base).clean())
+def ingest_ratings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned ratings: valid rows that have a link, with the catalog item id, as
+    :func:`ingest_ratings_job` writes them."""
+    out_dir = out_dir or fresh_dir(spark, "ingest")
+    ingest_ratings_job(spark, base, out_dir)
+    return read_written(spark, f"{out_dir}/ratings_clean")
 
 
 def ingest_ratings_job(spark: SparkSession, base: str, out_dir: str) -> dict:
@@ -62,9 +66,10 @@ def parse_credits(spark: SparkSession, base: str) -> DataFrame:
     return cat.parse_credits(Inputs.of(spark, base).raw("credits"))
 
 
-def load_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Enriched catalog of rated movies with the content text used for similarity."""
-    return Inputs.of(spark, base).catalog().select(*cat.CATALOG_COLUMNS)
+def load_catalog(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched catalog of rated movies with the content text used for similarity, as
+    :func:`load_catalog_job` writes it."""
+    return read_written(spark, load_catalog_job(spark, base, out_dir or fresh_dir(spark, "catalog")))
 
 
 def load_catalog_job(spark: SparkSession, base: str, out_dir: str) -> str:

@@ -125,8 +125,14 @@ class BPRRun:
         write_table(self.model.as_table(), f"{self.model_dir}/factors")
 
     def serving_model(self) -> FactorModel:
-        """The model with factors for the held-out users too, learnt from what they like."""
-        return training.fit_new_users(self.model, self.val_pos, f"{self.model_dir}/held_out", self.cfg)
+        """The model with factors for the held-out users too, learnt from what they like.  Users who
+        like nothing have none of their own to learn and get the mean of the others'."""
+        model = training.fit_new_users(self.model, self.val_pos, f"{self.model_dir}/held_out", self.cfg)
+        liking = self.train_pos.select("user_id").union(self.val_pos.select("user_id")).distinct().withColumn("_likes", F.lit(True))
+        users = model.users.join(liking, "user_id", "left")
+        mean = users.where("_likes").agg(F.array(*[F.avg(F.col("factors")[d]) for d in range(model.k)])).first()[0]
+        own = F.when(F.col("_likes"), F.col("factors")).otherwise(F.lit([float(m or 0.0) for m in mean]))
+        return FactorModel(users.select("user_id", "bias", own.alias("factors")), model.items, model.mu, model.k)
 
 
 def bpr_training_history(spark: SparkSession, base: str) -> DataFrame:
@@ -148,14 +154,14 @@ def recommend_top_n_bpr(spark: SparkSession, base: str) -> DataFrame:
 def evaluate_bpr(spark: SparkSession, base: str) -> DataFrame:
     """Report ``(metric, value)`` for the trained pairwise model: its ranking proxy over
     training and held-out users, and the coverage and diversity of its evaluation lists
-    (first 500 users, seen items left in, popularity penalty 0.05), rounded to 4 decimals."""
+    (all users, seen items left in, popularity penalty 0.05), rounded to 4 decimals."""
     from reelrank.operators import metrics
     from reelrank.session import cut_lineage
     inp = Inputs.of(spark, base)
     run = BPRRun(inp)
     proxies = training.auc_proxy_values(run.model, {"train": (run.train_pos, run.train_users),
                                                     "validation": (run.val_pos, run.val_users)})
-    lists = cut_lineage(evaluate.evaluation_lists(inp, run.model))
+    lists = cut_lineage(evaluate.evaluation_lists(inp, run.serving_model(), n_users=None))
     cov = metrics.catalog_coverage(lists, run.model.items.select("item_id")).first()["coverage"]
     div = metrics.intra_list_diversity(lists, inp.catalog()).first()["diversity"]
     rows = [("auc_proxy_train", proxies["train"]), ("auc_proxy_validation", proxies["validation"]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), "reelrank", *parts])
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new path under the shared folder for what one run of job ``name`` writes."""
+    return shared_dir(spark, name, uuid.uuid4().hex)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path``; callers only pass folders they created in the same run."""
     jvm = spark.sparkContext._jvm
