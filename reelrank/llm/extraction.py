@@ -125,6 +125,9 @@ def _read_parts(page: str) -> Iterator[tuple[str, str]]:
         yield "close", stack.pop()
 
 
+#: Elements inside each other that a wrapper tells apart.
+MAX_DEPTH = 64
+
 # An expression is [label, optional, repeated, parts]; a text slot has the label "#".
 
 def merge(a: list, b: list) -> list:
@@ -164,10 +167,16 @@ def fold(parts: list) -> list:
 
 
 def page_expression(page: str) -> list:
-    """The expression of a single page."""
+    """The expression of a single page.  Elements below ``MAX_DEPTH`` others are left out of it and
+    what they hold counts for the last of those, so that no page nests too deeply to be aligned."""
     open_parts: list[list] = [[]]
+    deeper = 0
     for kind, value in read_page(page):
-        if kind == "open":
+        if kind == "open" and len(open_parts) > MAX_DEPTH:
+            deeper += 1
+        elif kind == "close" and deeper:
+            deeper -= 1
+        elif kind == "open":
             open_parts.append([])
         elif kind == "close":
             parts = fold(open_parts.pop())

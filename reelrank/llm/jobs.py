@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import alignment, extraction, fingerprints, line_dedup, mixing, packing, quality, repeats, simhash, token_counts, token_files, toxicity, url_filter
-from reelrank.llm.common import word_count
+from reelrank.llm.common import qualified, word_count
 from reelrank.session import cut_lineage, shared_dir
 
 #: Hosts and paths that a crawl may use (true) or not.
@@ -43,8 +43,7 @@ def count_document_pieces(spark: SparkSession, base: str, tokenizer: str | None
 
 def document_token_files(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Write every document's token ids to Arrow files and list what the files hold."""
-    out = shared_dir(spark, "token-files", uuid.uuid4().hex)
-    out = out if "://" in out else f"file://{out.removeprefix('file:')}"
+    out = qualified(spark, shared_dir(spark, "token-files", uuid.uuid4().hex))
     return token_files.read_token_files(
         spark, token_files.write_token_files(_documents(spark, base), out, _tokenizer(tokenizer)))
 
