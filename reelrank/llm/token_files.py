@@ -31,7 +31,8 @@ from reelrank.llm.common import byte_characters
 ship_by_value(__name__)
 
 SEQUENCE, BATCH_SEQUENCES = 2048, 128
-#: Words up to this length are remembered with their ids, this many in a worker.
+#: Words up to this length are remembered with their ids: those met since this many were new, and
+#: as many from before.
 _REMEMBERED_CHARS, _REMEMBERED_WORDS = 32, 400_000
 
 
@@ -52,7 +53,7 @@ class Encoder:
     def __init__(self, tokenizer_json: str, dtype: type):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.kind, self.known = Tokenizer.from_str(tokenizer_json), np.dtype(dtype).char, {}
+        self.tokenizer, self.kind, self.known, self.before = Tokenizer.from_str(tokenizer_json), np.dtype(dtype).char, {}, {}
         self.model, self.characters = self.tokenizer.model, dict(enumerate(byte_characters()))
         self.marks = dict(zip(".,", self._run([".", ","])))
         self.line_end = len(self._run(["\n"])[0])
@@ -63,11 +64,14 @@ class Encoder:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words; one at the start of a line begins with the line end, the others
         follow a space."""
+        # Frequent words come back from the older half and stay.
+        ids = {w: self.before[w] for w in words if w in self.before}
+        words = words - ids.keys()
         # Letters after a space are one unit to the tokenizer: its model can take them directly.
         stems = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        new = [w for w in {stems.get(w, w) for w in words} if w not in self.known]
+        new = [w for w in {stems.get(w, w) for w in words} if w not in self.known and w not in ids]
         others = [w for w in new if not w.isalpha()]
-        ids = dict(zip(others, self._run([w if w[:1] == "\n" else " " + w for w in others])))
+        ids |= zip(others, self._run([w if w[:1] == "\n" else " " + w for w in others]))
         for word in new:
             if word.isalpha():
                 spelled = f" {word}".encode().decode("latin-1").translate(self.characters)
@@ -75,7 +79,7 @@ class Encoder:
         for word, stem in stems.items():
             ids[word] = (self.known.get(stem) or ids[stem]) + self.marks[word[-1]]
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
+            self.before, self.known = self.known, {}
         self.known.update((w, i) for w, i in ids.items() if len(w) <= _REMEMBERED_CHARS)
         return ids
 
