@@ -15,7 +15,7 @@ from reelrank.operators import colikes, ingest, interactions, stats
 from reelrank.plans.inputs import Inputs, drop_position
 from reelrank.session import fresh_dir
 from reelrank.sources.sinks import read_written, write_table
-from reelrank.sources.tables import EXPORT, POS
+from reelrank.sources.tables import EXPORT
 
 
 # ---------------------------------------------------------------- ingestion
