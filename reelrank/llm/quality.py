@@ -2,8 +2,9 @@
 
 Each document gets a few counts.  The share of a host's documents that break a rule is
 shrunk towards the rate of all hosts with a beta prior fitted to the hosts themselves, so a
-host with three documents is not condemned by one of them.  Documents of a host that fails
-are held to stricter limits than the others; a clean document stays wherever it comes from.
+host with three documents is not condemned by one of them.  The higher the shrunk rate, the
+stricter the limits for the host's documents, up to the rate at which the host itself fails; a
+clean document stays wherever it comes from.
 
 Nulls count as empty text and as a host of their own; an empty table gives an empty result."""
 
@@ -41,6 +42,8 @@ class Limits:
 
 NORMAL = Limits(symbols=0.3, dup_lines=0.6, repeat_words=0.2)
 STRICT = Limits(symbols=0.1, dup_lines=0.3, repeat_words=0.1)
+#: The shrunk failure rate above which a host fails.
+MAX_RATE = 0.5
 
 
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
@@ -82,13 +85,18 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def breaks(limits: Limits) -> Column:
-    return ((F.col("n_symbols") > limits.symbols * F.col("n_words"))
-            | (F.col("n_dup_lines") > limits.dup_lines * F.col("n_lines"))
-            | (F.col("n_repeat_words") > limits.repeat_words * F.col("n_words")))
+def breaks(strictness: Column) -> Column:
+    """Whether a document breaks a rule, with limits from ``NORMAL`` (0) to ``STRICT`` (1)."""
+    def limit(name: str) -> Column:
+        normal, strict = getattr(NORMAL, name), getattr(STRICT, name)
+        return F.lit(normal) + strictness * (strict - normal)
 
+    return ((F.col("n_symbols") > limit("symbols") * F.col("n_words"))
+            | (F.col("n_dup_lines") > limit("dup_lines") * F.col("n_lines"))
+            | (F.col("n_repeat_words") > limit("repeat_words") * F.col("n_words")))
 
-def host_verdicts(counted: DataFrame, host_col: str, max_rate: float = 0.5) -> DataFrame:
+
+def host_verdicts(counted: DataFrame, host_col: str, max_rate: float = MAX_RATE) -> DataFrame:
     """``(host, host_rate, host_failed)``: the shrunk failure rate of each host and whether it
     is above ``max_rate``.
 
@@ -96,7 +104,7 @@ def host_verdicts(counted: DataFrame, host_col: str, max_rate: float = 0.5) -> D
     gives (method of moments); hosts that all fail alike get a strong prior."""
     hosts = counted.groupBy(host_col).agg(
         F.count(F.lit(1)).cast("double").alias("_n"),
-        F.sum((base_failed() | breaks(NORMAL)).cast("double")).alias("_failed"))
+        F.sum((base_failed() | breaks(F.lit(0.0))).cast("double")).alias("_failed"))
     hosts = cut_lineage(hosts)
     n, failed, squares, pairs = hosts.agg(
         F.sum("_n"), F.sum("_failed"), F.sum(F.col("_failed") * (F.col("_failed") - 1)),
@@ -109,12 +117,12 @@ def host_verdicts(counted: DataFrame, host_col: str, max_rate: float = 0.5) -> D
     return hosts.select(host_col, rate.alias("host_rate"), (rate > max_rate).alias("host_failed"))
 
 
-def judge(counted: DataFrame, hosts: DataFrame, host_col: str) -> DataFrame:
+def judge(counted: DataFrame, hosts: DataFrame, host_col: str, max_rate: float = MAX_RATE) -> DataFrame:
     """Add ``base_failed``, ``host_rate``, ``host_failed`` and ``kept`` to counted documents."""
-    verdict = F.when(F.col("host_failed"), ~breaks(STRICT)).otherwise(~breaks(NORMAL))
+    strictness = F.least(F.lit(1.0), F.col("host_rate") / max_rate)
     return (join_lookup(counted, hosts, host_col)
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & verdict))
+            .withColumn("kept", ~F.col("base_failed") & ~breaks(strictness)))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
