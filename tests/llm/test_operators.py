@@ -8,6 +8,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer, models
@@ -136,20 +137,48 @@ def test_mix_prefers_documents_by_size(spark):
 
 
 def test_packing_keeps_every_word_and_no_conflict(docs, rows, empty):
-    found = packing.pack(docs, capacity=512, per_source=1).toPandas()
+    found = packing.pack(docs, capacity=512, per_source=1, spread=0).toPandas()
     words = {k: len((t or "").encode().split()) for k, t, *_ in rows}
     assert found.groupby("doc_id")["length"].sum().to_dict() == words
     for _, held in found.groupby(["bin_group", "bin"]):
-        held = held.sort_values("offset")
+        held = held.sort_values(["offset", "length"])
         assert held["offset"].tolist() == [0, *held["length"].cumsum().tolist()[:-1]] and held["length"].sum() <= 512
+        held = held[held["length"] > 0]
         texts, sources = [rows[k][1] for k in held["doc_id"]], [rows[k][2] for k in held["doc_id"]]
         assert len(set(texts)) == len(texts) and len(set(sources)) == len(sources)
     assert packing.pack(empty).count() == 0
 
 
-def test_packing_spreads_a_source(spark):
-    docs = spark.createDataFrame([(k, made_up(k, 300), "same", 0) for k in range(100, 130)], KIND)
-    assert packing.pack(docs).groupBy("bin").count().toPandas()["count"].max() <= 2
+def test_packing_equals_a_search_of_all_bins():
+    rng = random.Random(4)
+    items = pd.DataFrame([(k, rng.choice([0, 5, 30, 60, 90, 100]), rng.randrange(3), rng.randrange(60)) for k in range(300)],
+                         columns=["id", "length", "source", "cluster"])
+    found, bins = packing.pack_group(items, 100, per_source=2, spread=0), []
+    for r in found.itertuples():
+        def fits(held):
+            real = [h for h in held if h.length]
+            return sum(h.length for h in held) + r.length <= 100 and (not r.length or (
+                sum(h.source == r.source for h in real) < 2 and all(h.cluster != r.cluster for h in real)))
+        rooms = [100 - sum(h.length for h in held) for held in bins if fits(held)]
+        if r.bin == len(bins):
+            assert not rooms
+            bins.append([])
+        else:
+            assert 100 - r.offset == min(rooms) and fits(bins[r.bin])
+        bins[r.bin].append(r)
+
+
+def test_packing_limits_a_source_by_its_share(spark):
+    rare = [(k, made_up(k, 100), "rare" if k % 20 == 0 else f"s{k % 50}", 0) for k in range(100, 600)]
+    found = packing.pack(spark.createDataFrame(rare, KIND)).where("doc_id % 20 = 0")
+    assert found.groupBy("bin").count().toPandas()["count"].max() <= 3
+    alone = spark.createDataFrame([(k, made_up(k, 300), "same", 0) for k in range(100, 130)], KIND)
+    assert packing.pack(alone).select("bin").distinct().count() == 5
+
+
+def test_empty_texts_share_sequences(spark):
+    rows = [(k, None if k % 2 else " ", "a", 0) for k in range(200)] + [(k, made_up(k, 1000), "a", 0) for k in range(200, 204)]
+    assert packing.pack(spark.createDataFrame(rows, KIND)).select("bin").distinct().count() == 2
 
 
 def test_packing_parts_near_copies(spark, scratch):
@@ -222,6 +251,17 @@ def test_quality_rules(docs, rows, empty):
     assert quality.quality_report(empty).count() == 0 and quality.keep_good(docs).columns == docs.columns
 
 
+def test_host_decides_on_documents_near_a_limit(spark):
+    # 200 words and 40 symbols: within the usual limit of 0.3 a word, beyond the strict one of 0.1.
+    near = made_up(1, 200) + " " + "#" * 40
+    bad, good = made_up(2, 100) + "#" * 90, made_up(3, 100)
+    rows = [(0, near, "poor", 0), (1, near, "fine", 0), (2, good, "poor", 0)]
+    rows += [(10 + k, bad if k < 45 else good, "poor", 0) for k in range(50)] + [(100 + k, good, "fine", 0) for k in range(50)]
+    found = {r["doc_id"]: r for r in quality.quality_report(spark.createDataFrame(rows, KIND)).collect()}
+    assert (found[0]["kept"], found[1]["kept"], found[2]["kept"]) == (False, True, True)
+    assert found[0]["host_failed"] and not found[1]["host_failed"] and found[0]["n_symbols"] == 40
+
+
 def test_articles_without_page_furniture(spark):
     page = ("<html><body><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div><div class='text'><h1>A &amp; b</h1><p>One <b>two\n three<br>"
             "<p>Four {}</p><form>Send</form></div><div id=comments><p>Reader</p></div><script>x('</p>')</script><footer>End</footer></body></html>")
