@@ -116,7 +116,7 @@ def _affinities(postings: tuple[np.ndarray, np.ndarray, np.ndarray], terms: np.n
     return np.bincount(rows[at], item_weights[at] * np.repeat(weights, found), n_items)
 
 
-def _topn_block(mu: float, alpha: float | None, decimals: int | None):
+def _topn_block(mu: float, alpha: float | None, decimals: int | None, margin: float | None):
     def kernel(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _empty_lists()
@@ -153,9 +153,9 @@ def _topn_block(mu: float, alpha: float | None, decimals: int | None):
                 vals = row[cand]
                 if n < cand.size:
                     kth = np.partition(vals, cand.size - n)[cand.size - n]
-                    keep = vals >= kth
+                    keep = vals >= kth - (margin or 0.0)
                     cand, vals = cand[keep], vals[keep]
-                order = np.lexsort((item_ids[cand], -vals))[:n]
+                order = np.lexsort((item_ids[cand], -vals))[:n if margin is None else None]
                 out_u.append(np.full(order.size, user_ids[r], dtype=np.int64))
                 out_i.append(item_ids[cand[order]])
                 out_s.append(vals[order])
@@ -176,7 +176,7 @@ class ContentBlend:
     alpha: float
 
 
-def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+def with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
     """Add each row's vector as the arrays ``terms`` (hashed, in order) and ``weights``."""
     packed = vectors.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("term").alias("term"), "weight"))).alias("_v"))
     return (rows.join(packed, key, "left")
@@ -186,13 +186,15 @@ def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
 
 def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None = None,
                 exclude: DataFrame | None = None, items_per_block: int = ITEMS_PER_BLOCK,
-                users_per_block: int = USERS_PER_BLOCK, blend: ContentBlend | None = None, decimals: int | None = None) -> DataFrame:
+                users_per_block: int = USERS_PER_BLOCK, blend: ContentBlend | None = None, decimals: int | None = None,
+                margin: float | None = None) -> DataFrame:
     """Best items per user by ``mu + b_u + b_i + p.q - pen``, blended with content if asked.
 
     ``users(user_id, n)`` asks for up to ``n`` items;
     ``items(item_id, bias, factors, pen)`` are the candidates (default: every model item,
     pen 0); ``exclude(user_id, item_id)`` pairs are never returned.  Ties go to the lower
-    item id; with ``decimals``, scores are rounded before they are compared.  Returns ``(user_id, rank, item_id, score)``.
+    item id; with ``decimals``, scores are rounded before they are compared.  With ``margin``, items
+    at most that far below the n-th best are returned too.  Returns ``(user_id, rank, item_id, score)``.
 
     Users and items are hashed into blocks.  Each user row goes to every item block and
     each item row to every user block, so a (user block, item block) pair meets in one
@@ -209,7 +211,7 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     # them once keeps their popularity aggregate and joins from running twice.
     items = items.select("item_id", "bias", "factors", "pen")
     if blend is not None:
-        items = _with_vectors(items, blend.vectors, "item_id")
+        items = with_vectors(items, blend.vectors, "item_id")
     items = cut_lineage(items)
     n_items = items.count()
     n_users = users.count()
@@ -221,7 +223,7 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
     ufac = model.users.select("user_id", "bias", "factors")
     urows = users.select("user_id", "n").join(ufac, "user_id")
     if blend is not None:
-        urows = _with_vectors(urows, blend.profiles, "user_id")
+        urows = with_vectors(urows, blend.profiles, "user_id")
     urows = urows.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int"))
     irows = items.withColumn(
         "ib", F.pmod(F.xxhash64("item_id"), F.lit(n_ib)).cast("int"))
@@ -235,8 +237,12 @@ def top_n_items(model: FactorModel, users: DataFrame, items: DataFrame | None =
         urep = urep.withColumn("excl", F.lit(None).cast("array<long>"))
     irep = irows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"))
     parts = (urep.groupBy("ub", "ib").cogroup(irep.groupBy("ub", "ib"))
-             .applyInPandas(_topn_block(float(model.mu), blend and blend.alpha, decimals), "user_id long, item_id long, score double"))
+             .applyInPandas(_topn_block(float(model.mu), blend and blend.alpha, decimals, margin), "user_id long, item_id long, score double"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     ranked = parts.withColumn("rank", F.row_number().over(w))
-    return (ranked.join(users.select("user_id", "n"), "user_id").where(F.col("rank") <= F.col("n"))
+    ranked, listed = ranked.join(users.select("user_id", "n"), "user_id"), F.col("rank") <= F.col("n")
+    if margin is not None:
+        last = F.min(F.when(listed, F.col("score"))).over(Window.partitionBy("user_id"))
+        ranked, listed = ranked.withColumn("last", last), F.col("score") >= F.col("last") - margin
+    return (ranked.where(listed)
             .select("user_id", F.col("rank").cast("int"), "item_id", "score"))
