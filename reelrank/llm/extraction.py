@@ -42,7 +42,11 @@ _ASIDE_NAMES = frozenset(
     "disclaimer footer form header login masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: What may follow in such a name, as in ``comment-list``; ``no-sidebar`` or ``related-work`` is no such name.
-_ASIDE_ENDS = _ASIDE_NAMES | frozenset("area bar block box button buttons container inner items links list posts section slot wrap wrapper".split())
+_ASIDE_ENDS = _ASIDE_NAMES | frozenset("area author bar block body bottom box button buttons container inner item items left links list posts right section slot text top wrap wrapper".split())
+#: Names that also say so at the end, as in ``reader-comments`` or ``main-nav``, unless the first word
+#: says that the element only has or lacks such a part.
+_ASIDE_LAST = frozenset("ad ads advert advertisement adverts breadcrumbs comment comments menu nav navbar newsletter popup sidebar".split())
+_ABOUT_PARTS = frozenset("content has hide no show with without".split())
 _ARTICLE_NAMES = ("article", "main")
 _NEVER_ASIDE = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 
@@ -50,11 +54,16 @@ _NEVER_ASIDE = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 def _is_aside(name: str) -> bool:
     """Whether a whole name, such as ``ad-2`` or ``site-footer``, says that it is no article."""
     words = re.findall(r"[a-z]+", name.removeprefix("site-").removeprefix("page-"))
-    return bool(words) and words[0] in _ASIDE_NAMES and _ASIDE_ENDS.issuperset(words)
+    if not words:
+        return False
+    return words[0] in _ASIDE_NAMES and _ASIDE_ENDS.issuperset(words) or words[-1] in _ASIDE_LAST and words[0] not in _ABOUT_PARTS
 
 
 def _label(tag: str, attributes: str) -> str:
     """The tag, and ``!`` if its names mark something beside the article."""
+    if tag == "article":
+        names = " ".join(_NAMES.findall(attributes)).lower().split() if attributes else ()
+        return tag + "!" if any("comment" in name and _is_aside(name) for name in names) else tag
     if tag in _NEVER_ASIDE:
         return tag
     if tag in _ASIDE_TAGS:

@@ -281,6 +281,15 @@ def test_articles_survive_names_that_mention_asides():
     assert extraction.article_text(teaser, "article") == "Text"
 
 
+def test_articles_without_asides_of_any_name():
+    page = "<article class='post has-comments'><p>Text</p><{} class='{}'><p>Beside</p></{}></article>"
+    for name in ("sidebar-left", "main-nav", "google-ads", "reader-comments", "post-comments", "comment-body"):
+        assert extraction.article_text(page.format("div", name, "div"), "article") == "Text", name
+    for name in ("no-sidebar", "content-sidebar", "related-work", "has-ads", "gradient", "nomenclature"):
+        assert extraction.article_text(page.format("div", name, "div"), "article") == "Text\nBeside", name
+    assert extraction.article_text(page.format("article", "comment", "article"), "article") == "Text"
+
+
 def test_toxicity_reads_words_of_any_length():
     texts = [made_up(k, 80).replace(" ", "").encode() for k in range(300)]
     texts = [t[:100 + k] + b"zubad" + t[100 + k:] if k % 3 == 0 else t for k, t in enumerate(texts)]
