@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -49,6 +50,19 @@ def test_also_liked_equals_all_pairs(spark, per_part):
     assert colikes.also_liked(df.limit(0)).count() == 0
 
 
+def test_also_liked_never_joins_likes_to_likes(spark):
+    plan = colikes.also_liked(_ratings(spark, 6, 900)[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join Inner, \(+user_id", plan)
+
+
+def test_common_users_in_steps(monkeypatch):
+    monkeypatch.setattr(colikes, "_STEP", 3)
+    likes, starts = np.array([0, 2, 0, 1, 2, 3, 2, 3]), np.array([0, 2, 6, 8])
+    for n_items in (4, 400):
+        found, common = colikes._common_users(likes, starts, np.array([0, 1, 2]), n_items)
+        assert (found.tolist(), common.tolist()) == ([0, 1, 2, 3], [2, 1, 3, 2])
+
+
 def test_also_liked_over_the_log(spark, small):
     rows = [tuple(r)[:3] for r in prepare.filter_sparse(spark, small).collect()]
     assert sorted(map(tuple, prepare.also_liked_items(spark, small).collect())) == _also_liked(rows)
