@@ -149,3 +149,21 @@ def test_blended_lists_equal_every_pair_scored(spark):
             for i, bi, q in sides["item"] if i != u)
         for rank, (score, item) in enumerate(scored[:5], 1):
             assert lists[u, rank][0] == item and abs(lists[u, rank][1] + score) < 1e-9
+
+
+def test_few_items_are_scored_to_find_the_best(monkeypatch):
+    rng, scored = np.random.default_rng(3), []
+    items = pd.DataFrame({"item_id": rng.permutation(9000)[:6000], "bias": rng.integers(-4, 5, 6000) / 8, "pen": rng.integers(3, size=6000) / 16,
+                          "factors": list(rng.integers(-4, 5, (6000, 2)) / 4)})
+    users = pd.DataFrame({"user_id": range(40), "bias": 0.5, "n": 7, "factors": list(rng.integers(-4, 5, (40, 2)) / 4),
+                          "excl": [rng.choice(items["item_id"], 30) for _ in range(40)]})
+    found_items = models._Leaves.items
+    monkeypatch.setattr(models._Leaves, "items", lambda self, leaves: (scored.append(len(leaves)), found_items(self, leaves))[1])
+    got = models._topn_block(3.0, None, None)(None, users, items)
+    assert 0 < sum(scored) * models._LEAF_ITEMS < 40 * 6000 / 2
+    for user, own in got.groupby("user_id"):
+        row = users.iloc[user]
+        scores = 3.5 + items["bias"] + np.stack(items["factors"]) @ row["factors"] - items["pen"]
+        best = sorted((-s, i) for s, i in zip(scores, items["item_id"]) if i not in set(row["excl"]))[:7]
+        assert [(-s, i) for s, i in zip(own["score"], own["item_id"])] == best
+    assert got["user_id"].nunique() == 40
