@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
@@ -95,3 +96,14 @@ def test_approx_neighbors_with_terms_that_most_items_share(spark):
     ids = tfidf.select("item_id").distinct()
     exact = operators.item_neighbors(tfidf, ids).select("item_id", "neighbor_id")
     assert exact.join(operators.approx_item_neighbors(tfidf), ["item_id", "neighbor_id"], "left_semi").count() >= 0.9 * 9000
+
+
+def test_affinity_is_added_up_in_blocks(spark):
+    profiles = {1: {"a": 0.5, "b": 0.25}, 2: {"c": 1.0}, 3: {"none": 1.0}}
+    vectors = {i: {t: 1.0 + i for t in "abcd"[i % 4:]} for i in range(9)}
+    as_table = lambda rows, key: spark.createDataFrame([(k, t, w) for k, v in rows.items() for t, w in v.items()], f"{key} long, term string, weight double")
+    expected = {(u, i): sum(w * v.get(t, 0) for t, w in p.items()) for u, p in profiles.items() for i, v in vectors.items() if set(p) & set(v)}
+    for pairs in (4, 1000):
+        found = operators.content_affinity(as_table(profiles, "user_id"), as_table(vectors, "item_id"), pairs_per_block=pairs)
+        assert {(r["user_id"], r["item_id"]): r["affinity"] for r in found.collect()} == expected
+        assert not re.search(r"Join Inner, \(+term", found._jdf.queryExecution().optimizedPlan().toString())
