@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelrank.operators import stats
 from reelrank.plans import content, prepare
 from tests import brute
 
@@ -161,3 +162,11 @@ def test_dataset_summary(spark, small):
     n_after = prepare.filter_sparse(spark, small).count()
     assert r["n_after_filter"] == n_after
     assert math.isclose(r["share_dropped"], 1 - n_after / len(clean))
+
+
+def test_only_the_busiest_movies_get_a_sketch(spark):
+    rows = [(user, movie, 4.0) for movie in range(6) for user in range(5 * movie + 1) for _ in range(2)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    for n_sketched in (0, 2, 6):
+        found = stats.approx_distinct_raters(df, n_sketched=n_sketched)
+        assert {r["movie_id"]: r["approx_raters"] for r in found.collect()} == {movie: 5 * movie + 1 for movie in range(6)}
