@@ -91,3 +91,30 @@ def test_a_resumed_run_gives_the_same_model_whatever_the_partitions(spark, scrat
         whole = factors(fit, f"{scratch}/{name}-whole", 2, 1)
         factors(fit, f"{scratch}/{name}-resumed", 1, 5)
         assert factors(fit, f"{scratch}/{name}-resumed", 2, 3) == whole
+
+
+def test_a_very_common_item_is_learnt_in_few_batches_and_near_its_optimum(monkeypatch):
+    rng, cfg, batches = np.random.default_rng(6), MFConfig(k=2), []
+    # Half of the ratings are of item 0.
+    user, item = rng.integers(100, 5000, 40_000), np.where(rng.random(40_000) < 0.5, 0, rng.integers(1, 100, 40_000))
+    rating, values = np.where(item == 0, 4.5, 3.0), np.zeros((5000, 3), np.float32)
+    split = training._batches
+    monkeypatch.setattr(training, "_batches", lambda *keys: batches.append(split(*keys)) or batches[-1])
+    training.in_copies(values, (user, item), cfg.lr, lambda v, u, i: training.mf_sgd(v, u, i, rating, 3.0, cfg))
+    assert len(batches[0]) < 1000
+    alone = np.zeros((5000, 3))
+    training.mf_sgd(alone, user, item, rating, 3.0, cfg)
+    assert np.abs(values - alone).max() < 0.1 and 1.3 < values[0, 0] < 1.5
+
+
+def test_samples_are_of_different_rows_of_all_groups():
+    sizes = [(0, 5), (3, 1), (4, 14)]
+    drawn = [training._sample_rows(sizes, 10, np.random.default_rng(k)) for k in range(400)]
+    assert all(sum(len(set(rows)) for rows in d.values()) == 10 for d in drawn)
+    counts = {g: np.bincount(np.concatenate([d[g] for d in drawn]).astype(int), minlength=n) for g, n in sizes}
+    assert all(len(counts[g]) == n and (abs(counts[g] - 200) < 50).all() for g, n in sizes)
+
+
+def test_groups_stay_few_while_they_are_small(spark, scratch):
+    rows = spark.range(700_000).selectExpr("id % 9000 AS user_id", "id % 7 AS item_id", "4.0D AS rating", f"id AS {POS}")
+    assert training._Groups({"train": rows}, 7, 1, scratch).n == 48
