@@ -167,3 +167,20 @@ def test_few_items_are_scored_to_find_the_best(monkeypatch):
         best = sorted((-s, i) for s, i in zip(scores, items["item_id"]) if i not in set(row["excl"]))[:7]
         assert [(-s, i) for s, i in zip(own["score"], own["item_id"])] == best
     assert got["user_id"].nunique() == 40
+
+
+def test_users_who_are_alike_are_searched_once(monkeypatch):
+    rng, searched = np.random.default_rng(5), []
+    items = pd.DataFrame({"item_id": range(500), "bias": rng.random(500), "pen": 0.0, "factors": list(rng.random((500, 2)))})
+    # Users 0, 3, 6... are alike; the others differ from them in a value or in what they exclude.
+    users = pd.DataFrame({"user_id": range(30), "bias": [0.5 if k % 3 else 0.0 for k in range(30)], "n": 4, "factors": [np.array([1.0, k if k % 3 == 1 else 0]) for k in range(30)],
+                          "excl": [np.array([k, 7]) if k % 3 == 2 else None for k in range(30)]})
+    best = models._best_rows
+    monkeypatch.setattr(models, "_best_rows", lambda *args: searched.append(1) or best(*args))
+    got = models._topn_block(1.0, None, None)(None, users, items)
+    assert len(searched) == 21
+    for user, own in got.groupby("user_id"):
+        row = users.iloc[user]
+        scores = items["bias"] + np.stack(items["factors"]) @ row["factors"]
+        assert own["item_id"].tolist() == [i for i in np.argsort(-scores) if row["excl"] is None or i not in row["excl"]][:4]
+    assert got["user_id"].nunique() == 30
