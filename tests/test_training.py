@@ -118,3 +118,13 @@ def test_samples_are_of_different_rows_of_all_groups():
 def test_groups_stay_few_while_they_are_small(spark, scratch):
     rows = spark.range(700_000).selectExpr("id % 9000 AS user_id", "id % 7 AS item_id", "4.0D AS rating", f"id AS {POS}")
     assert training._Groups({"train": rows}, 7, 1, scratch).n == 48
+
+
+def test_values_that_few_steps_change_are_learnt_in_place():
+    rng, cfg = np.random.default_rng(8), BPRConfig(k=5)
+    values = np.concatenate([np.zeros((3000, 1)), rng.normal(0, 0.1, (3000, 5))], axis=1).astype(np.float32)
+    keys = tuple(rng.integers(start, start + 1000, 4000) for start in (0, 1000, 2000))
+    alone = values.copy()
+    training.bpr_sgd(alone, *keys, cfg)
+    training.in_copies(values, keys, cfg.lr, lambda v, *own: training.bpr_sgd(v, *own, cfg))
+    assert np.array_equal(values, alone)
