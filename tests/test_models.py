@@ -184,3 +184,19 @@ def test_users_who_are_alike_are_searched_once(monkeypatch):
         scores = items["bias"] + np.stack(items["factors"]) @ row["factors"]
         assert own["item_id"].tolist() == [i for i in np.argsort(-scores) if row["excl"] is None or i not in row["excl"]][:4]
     assert got["user_id"].nunique() == 30
+
+
+def test_items_scored_hardly_grow_with_the_catalog(monkeypatch):
+    rng, scored = np.random.default_rng(8), {}
+    found_items = models._Leaves.items
+    users = pd.DataFrame({"user_id": range(50), "bias": 0.0, "n": 10, "factors": list(rng.integers(-8, 9, (50, 4)) / 8), "excl": None})
+    for size in (10_000, 80_000):
+        items = pd.DataFrame({"item_id": rng.permutation(size), "bias": rng.integers(-4, 5, size) / 16, "pen": rng.random(size) / 20,
+                              "factors": list(rng.integers(-8, 9, (size, 4)) / 8)})
+        monkeypatch.setattr(models._Leaves, "items", lambda self, leaves: (scored.setdefault(size, []).append(len(leaves)), found_items(self, leaves))[1])
+        got = models._topn_block(3.0, None, None)(None, users, items)
+        scores = 3.0 + items["bias"].to_numpy() + np.stack(users["factors"]) @ np.stack(items["factors"]).T - items["pen"].to_numpy()
+        for user, own in got.groupby("user_id"):
+            best = np.lexsort((items["item_id"], -scores[user]))[:10]
+            assert own["item_id"].tolist() == items["item_id"].iloc[best].tolist()
+    assert sum(scored[80_000]) < 50 * 15 and sum(scored[80_000]) < 2 * sum(scored[10_000])
