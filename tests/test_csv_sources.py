@@ -47,3 +47,17 @@ def test_exports_under_their_own_names(spark, scratch):
     ratings = spark.read.parquet(os.path.join(scratch, "out", "ratings_clean")).orderBy("user_id")
     assert [(r["user_id"], r["item_id"], r["rating"], str(r["rated_at"])) for r in ratings.collect()] == [
         (1, 8844, 3.5, "2005-04-02 23:53:47"), (2, 8844, 4.0, "1969-12-31 23:59:59")]
+
+
+def test_whole_numbers_in_any_spelling(spark, scratch):
+    """Made-up cells: plain, padded, signed and fractional spellings, long ones and malformed ones."""
+    cells = {"12": 12, " 12 ": 12, "-7": -7, "+7": 7, "007": 7, "862.0": 862, "1e3": 1000, "862.5": None, "862x": None, "1 2": None, "-": None,
+             "123456789012345": 123456789012345, "1234567890123456": 1234567890123456, "99999999999999999999": None, "NaN": None}
+    with open(os.path.join(scratch, "links.csv"), "w", encoding="utf-8") as file:
+        file.write("movieId,imdbId,tmdbId\n" + "".join(f'{k},x,"{cell}"\n' for k, cell in enumerate(cells)))
+    links = read_table(spark, os.path.join(scratch, "links.csv"), "links", EXPORT)
+    assert {r["movie_id"]: r["tmdb_id"] for r in links.collect()} == dict(enumerate(cells.values()))
+    with open(os.path.join(scratch, "title_queries.csv"), "w", encoding="utf-8") as file:
+        file.write("query_id,query_text,top_n\n1,x,10\n2,x,10.0\n3,x,2000000000\n4,x,3000000000\n5,x,\n")
+    sizes = read_table(spark, os.path.join(scratch, "title_queries.csv"), "title_queries", "csv")
+    assert {r["query_id"]: r["top_n"] for r in sizes.collect()} == {1: 10, 2: 10, 3: 2000000000, 4: None, 5: None}
